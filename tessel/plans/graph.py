@@ -77,7 +77,9 @@ def partition_sizes(spark: SparkSession, tables_dir: str, rounds: int = 8) -> Da
 def write_partition_sizes(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                           rounds: int = 8) -> DataFrame:
     """Partition sizes rendered in both styles and written, one folder per
-    style, under ``out_dir``."""
+    style, under ``out_dir`` (a new folder under the checkpoint root by
+    default)."""
+    out_dir = out_dir or scratch_path(spark, "partition-size-lines")
     sizes = partition_sizes(spark, tables_dir, rounds).cache()
     frames = []
     for style in PARTITION_STYLES:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tessel.sources import text as T
 from tessel.sources.sinks import CENTROID_STYLES, centroid_lines, write_lines
+from tessel.session import scratch_path
 from tessel.sources.tables import load_table
 
 
@@ -21,20 +22,30 @@ def _lines(spark: SparkSession, tables_dir: str, prefix: str) -> DataFrame:
             .select("file_name", "line_no", "line"))
 
 
-def _split_and_write(parsed: DataFrame, out_dir: str | None, valid_cols: list[str]) -> None:
-    if out_dir:
-        base = out_dir.rstrip("/")
+def split_and_write(parsed: DataFrame, out_dir: str, valid_cols: list[str]) -> DataFrame:
+    """Write valid lines to ``out_dir/valid`` and the file and line number of
+    invalid ones to ``out_dir/quarantine``; return all lines read back."""
+    base = out_dir.rstrip("/")
+    parsed = parsed.cache()
+    try:
         parsed.where("ok").select(*valid_cols).write.mode("errorifexists").parquet(f"{base}/valid")
         (parsed.where(~F.col("ok")).select("file_name", "line_no")
          .write.mode("errorifexists").parquet(f"{base}/quarantine"))
+    finally:
+        parsed.unpersist()
+    spark = parsed.sparkSession
+    valid = spark.read.parquet(f"{base}/valid").withColumn("ok", F.lit(True))
+    bad = spark.read.parquet(f"{base}/quarantine").withColumn("ok", F.lit(False))
+    return valid.unionByName(bad, allowMissingColumns=True).select(*valid_cols, "ok")
 
 
 def read_points(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Point lines under ``points/`` parsed with the ``x,y`` schema. With
-    ``out_dir``, valid points and quarantined lines are written there."""
+    """Point lines under ``points/`` parsed with the ``x,y`` schema; valid
+    points and quarantined lines are written under ``out_dir`` (a new folder
+    under the checkpoint root by default) and read back."""
     parsed = T.parse_points(_lines(spark, tables_dir, "points/"))
-    _split_and_write(parsed, out_dir, ["file_name", "line_no", "x", "y"])
-    return parsed
+    out = out_dir or scratch_path(spark, "points-parsed")
+    return split_and_write(parsed, out, ["file_name", "line_no", "x", "y"])
 
 
 def read_centroids(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -48,11 +59,12 @@ def unusable_centroid_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def read_adjacency(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Graph lines under ``graph/`` parsed as ragged id lists. With
-    ``out_dir``, valid lines and quarantined lines are written there."""
+    """Graph lines under ``graph/`` parsed as ragged id lists; valid lines
+    and quarantined lines are written under ``out_dir`` (a new folder under
+    the checkpoint root by default) and read back."""
     parsed = T.parse_adjacency(_lines(spark, tables_dir, "graph/"))
-    _split_and_write(parsed, out_dir, ["file_name", "line_no", "vertex_id", "neighbors"])
-    return parsed
+    out = out_dir or scratch_path(spark, "graph-parsed")
+    return split_and_write(parsed, out, ["file_name", "line_no", "vertex_id", "neighbors"])
 
 
 def read_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -66,8 +78,10 @@ def read_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def write_centroids(spark: SparkSession, tables_dir: str, set_name: str = "grid_10x10",
                     out_dir: str | None = None) -> DataFrame:
-    """The set's centroids as ``x,y`` and ``(x,y)`` lines; with ``out_dir``
-    each style is written to its own folder there."""
+    """The set's centroids as ``x,y`` and ``(x,y)`` lines, each style written
+    to its own folder under ``out_dir`` (a new folder under the checkpoint
+    root by default)."""
+    out_dir = out_dir or scratch_path(spark, "centroid-lines")
     cs = (load_table(spark, tables_dir, "centroid_sets")
           .where((F.col("set_name") == set_name) & F.col("cx").isNotNull() & F.col("cy").isNotNull())
           .select("pos", "cx", "cy"))

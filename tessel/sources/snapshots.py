@@ -53,6 +53,24 @@ class RoundStore:
         self._mark_done(r, path)
         return self.spark.read.parquet(path)
 
+    def completed(self) -> dict[int, str]:
+        """Completed rounds and the folder holding each."""
+        done = self._done()
+        if done is None:
+            return {}
+        out: dict[int, str] = {}
+        for row in done.collect():
+            r, path = int(row["round"]), row["path"]
+            out[r] = min(out.get(r, path), path)
+        return out
+
+    def read_all(self, schema) -> DataFrame:
+        """Every completed round unioned (empty with ``schema`` if none)."""
+        paths = list(self.completed().values())
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
+
     def load(self, r: int) -> DataFrame:
         """The completed snapshot of round ``r``."""
         done = self._done()

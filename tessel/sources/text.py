@@ -29,11 +29,24 @@ def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
 
     Lines end at '\\n' only, so a carriage return before it stays in ``line``.
     """
-    raw = (spark.read.option("lineSep", "\n").text(paths)
-           .select(F.col("value").alias("line"),
-                   F.col("_metadata.file_path").alias("file_name"),
-                   F.col("_metadata.file_block_start").alias("block"),
-                   F.monotonically_increasing_id().alias("rid")))
+    return number_lines(with_file_position(spark.read.option("lineSep", "\n").text(paths)))
+
+
+def with_file_position(text: DataFrame) -> DataFrame:
+    """``line, file_name, block`` of a text source (batch or stream)."""
+    return text.select(F.col("value").alias("line"),
+                       F.col("_metadata.file_path").alias("file_name"),
+                       F.col("_metadata.file_block_start").alias("block"))
+
+
+def number_lines(positioned: DataFrame) -> DataFrame:
+    """Number ``line, file_name, block`` rows of a batch scan by line in file.
+
+    Must be applied directly on the scan, before any shuffle, so that row ids
+    follow the order of lines inside each split.
+    """
+    raw = positioned.select("line", "file_name", "block",
+                            F.monotonically_increasing_id().alias("rid"))
     # Ids are consecutive within a split, so (rid - first rid of the split)
     # is the line's index inside it.
     splits = raw.groupBy("file_name", "block").agg(
