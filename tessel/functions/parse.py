@@ -11,10 +11,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An ASCII decimal number: optional sign, digits with an optional fraction,
-# optional exponent. [0-9] keeps full-width and other non-ASCII digits out.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# optional exponent. [0-9] keeps full-width and other non-ASCII digits out;
+# \z anchors at the very end (Java's $ would also accept a trailing line
+# terminator such as a carriage return).
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # An ASCII base-10 integer with an optional sign.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
 _INF = float("inf")
 

@@ -20,6 +20,7 @@ from tessel.functions.nearest import (
     MAX_CENTROIDS, Centroids, NearestSpec, nearest_columns, nearest_rows_per_set,
 )
 from tessel.functions.parse import is_finite
+from tessel.session import spread
 
 
 class BadCentroids(ValueError):
@@ -103,7 +104,7 @@ def assign_nearest(points: DataFrame, c: Centroids, pos: str = "pos", dist: str
                    d2: str | None = None, x: str = "x", y: str = "y",
                    method: str = "arrow") -> DataFrame:
     """Add the nearest centroid's id (and optionally distance) to each point."""
-    return nearest_columns(points, [NearestSpec(c, pos=pos, dist=dist, d2=d2)], x, y, method)
+    return nearest_columns(spread(points), [NearestSpec(c, pos=pos, dist=dist, d2=d2)], x, y, method)
 
 
 def cluster_means(assigned: DataFrame, by: tuple[str, ...] = (), pos: str = "pos",
@@ -145,7 +146,7 @@ class RoundResult:
 
 
 def _persisted(points: DataFrame, x: str, y: str) -> DataFrame:
-    return points.select(x, y).persist(StorageLevel.MEMORY_AND_DISK)
+    return spread(points.select(x, y)).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def lloyd_round(points: DataFrame, c: Centroids, prev: Centroids | None = None,

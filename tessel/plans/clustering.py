@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tessel.functions.nearest import NearestSpec, nearest_columns
 from tessel.operators import clustering as K
-from tessel.session import scratch_path
+from tessel.session import scratch_path, spread
 from tessel.sources.snapshots import RoundStore
 from tessel.sources.tables import load_table
 
@@ -30,7 +30,7 @@ def _points(spark: SparkSession, tables_dir: str) -> DataFrame:
 def centroid_distances(spark: SparkSession, tables_dir: str, set_name: str = DEFAULT_SET) -> DataFrame:
     """Distance from every point row to every centroid of the set."""
     c = _centroids(spark, tables_dir, set_name)
-    pts = _points(spark, tables_dir).select("point_id", "x", "y")
+    pts = spread(_points(spark, tables_dir).select("point_id", "x", "y"))
     return K.centroid_distances(pts, c).select("point_id", "x", "y", "pos", "dist")
 
 
@@ -128,7 +128,7 @@ def nearest_two_margin(spark: SparkSession, tables_dir: str, set_name: str = DEF
     c = _centroids(spark, tables_dir, set_name)
     pts = _points(spark, tables_dir).select("point_id", "x", "y")
     spec = NearestSpec(c, pos="pos1", dist="d1", pos2="pos2", dist2="d2")
-    return (nearest_columns(pts, [spec])
+    return (nearest_columns(spread(pts), [spec])
             .select("point_id", "pos1", "d1", "pos2", "d2",
                     (F.col("d2") - F.col("d1")).alias("margin")))
 

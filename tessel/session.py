@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(app_name: str = "tessel", master: str | None = None,
@@ -54,3 +54,19 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder path under the checkpoint root for one run."""
     return f"{checkpoint_root(spark)}/tessel-{name}-{uuid.uuid4().hex[:12]}"
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a batch DataFrame over the cluster before CPU-heavy map work.
+
+    Large scans already have at least one partition per core and are left
+    alone; a scan with fewer partitions (say a small file with one row
+    group) is redistributed round-robin, so no core sits idle. Streams are
+    returned unchanged.
+    """
+    if df.isStreaming:
+        return df
+    want = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= want:
+        return df
+    return df.repartition(want)
