@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from tessel.operators.skew import split_join
 from tessel.session import ensure_checkpoint_dir
 
 # Seeds are picked from the first lines of the file by a top-L scan; if the
@@ -192,6 +193,18 @@ def bfs_partition(adj: DataFrame, seeds: Sequence[int], rounds: int | None = 8,
         edges.unpersist()
 
 
+def propagate_labels(adj: DataFrame, seeds: Sequence[int], rounds: int = 6) -> DataFrame:
+    """Seed labels spread along directed edges for ``rounds`` rounds; the
+    first label a vertex receives sticks (lowest seed among simultaneous
+    offers): ``vertex_id, seed``.
+
+    A vertex still unlabelled before round r can only be offered labels by
+    in-neighbours labelled in round r-1, so this is exactly the BFS
+    partition without the depth.
+    """
+    return bfs_partition(adj, seeds, rounds).select("vertex_id", "seed")
+
+
 def _cut(state: DataFrame, store, r: int) -> DataFrame:
     if store is not None:
         return store.save(r, state)
@@ -214,14 +227,15 @@ def depth_histogram(state: DataFrame) -> DataFrame:
 def edge_cut(state: DataFrame, adj: DataFrame) -> DataFrame:
     """Distinct edges counted per (source partition, target partition).
 
-    Vertices outside the state (undeclared and unreached) count as -1.
+    Vertices outside the state (undeclared and unreached) count as -1. Hub
+    targets, which receive a large share of all edges, are joined map-side.
     """
     part = state.select("vertex_id", F.coalesce("seed", F.lit(-1).cast("bigint")).alias("p"))
     e = distinct_edges(adj)
-    e = (e.join(part.withColumnRenamed("vertex_id", "src").withColumnRenamed("p", "src_seed"),
-                "src", "left")
-         .join(part.withColumnRenamed("vertex_id", "dst").withColumnRenamed("p", "dst_seed"),
-               "dst", "left"))
+    e = e.join(part.withColumnRenamed("vertex_id", "src").withColumnRenamed("p", "src_seed"),
+               "src", "left")
+    e = split_join(e, part.withColumnRenamed("vertex_id", "dst").withColumnRenamed("p", "dst_seed"),
+                   "dst", "left")
     return (e.select(F.coalesce("src_seed", F.lit(-1).cast("bigint")).alias("src_seed"),
                      F.coalesce("dst_seed", F.lit(-1).cast("bigint")).alias("dst_seed"))
             .groupBy("src_seed", "dst_seed").agg(F.count(F.lit(1)).alias("edges")))

@@ -66,7 +66,8 @@ def bfs_until_fixpoint(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def propagate_labels(spark: SparkSession, tables_dir: str, rounds: int = 6) -> DataFrame:
     """Labels spread for ``rounds`` rounds; the first label sticks."""
-    return bfs_partition(spark, tables_dir, rounds).select("vertex_id", "seed")
+    adj = _adj(spark, tables_dir)
+    return G.propagate_labels(adj, _seeds(adj), rounds)
 
 
 def partition_sizes(spark: SparkSession, tables_dir: str, rounds: int = 8) -> DataFrame:

@@ -144,3 +144,11 @@ def test_many_sets_share_scans_and_match_single_runs(spark):
     for name, c in sets.items():
         one = K.kmeans(df, c, 3)
         assert many[name].centroids.rows() == one.centroids.rows()
+
+
+def test_labelling_adds_no_shuffle(spark):
+    c = Centroids.from_rows([(0, 0.0, 0.0), (1, 5.0, 5.0)])
+    df = pts(spark, [(i, i) for i in range(64)]).repartition(spark.sparkContext.defaultParallelism)
+    plan = K.assign_nearest(df, c)._jdf.queryExecution().executedPlan().toString()
+    # The only exchange is the repartition made above.
+    assert plan.count("Exchange") == 1

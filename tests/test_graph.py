@@ -3,6 +3,7 @@
 from collections import deque
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from tessel.operators import graph as G
 from tessel.sources.snapshots import RoundStore
@@ -121,3 +122,30 @@ def test_graph_reports(spark):
     assert merged == {1: (1, 2, [1, 2, 5]), 2: (3, 2, [9]), 3: (4, 1, [])}
     hubs = [(r.rank, r.vertex_id, r.in_degree) for r in G.top_hubs(adj, 2).collect()]
     assert hubs == [(1, 1, 1), (2, 2, 1)]
+
+
+def test_bfs_equals_repeated_single_rounds(spark):
+    rng = np.random.default_rng(21)
+    lines = [(int(v), [int(x) for x in rng.integers(0, 90, 3)]) for v in rng.integers(0, 80, 70)]
+    adj = adjacency(spark, lines)
+    seeds = G.first_distinct_vertices(adj, 10)
+    edges = G.distinct_edges(adj).cache()
+    by_depth = G.seed_vertices(adj, seeds)
+    by_label = by_depth.select("vertex_id", "seed")
+    for _ in range(4):
+        by_depth = G.merge_min_depth(by_depth, G.neighbor_messages(by_depth, edges)).cache()
+        labelled = by_label.withColumn("depth", F.lit(0))
+        by_label = G.merge_keep_label(by_label, G.neighbor_messages(labelled, edges)).cache()
+    assert state_of(by_depth) == state_of(G.bfs_partition(adj, seeds, 4))
+    assert {r.vertex_id: r.seed for r in by_label.collect()} == \
+        {r.vertex_id: r.seed for r in G.propagate_labels(adj, seeds, 4).collect()}
+
+
+def test_round_state_plan_stays_short(spark):
+    rng = np.random.default_rng(22)
+    lines = [(int(v), [int(x) for x in rng.integers(0, 60, 2)]) for v in rng.integers(0, 50, 50)]
+    adj = adjacency(spark, lines)
+    state = G.bfs_partition(adj, G.first_distinct_vertices(adj, 10), 8)
+    # Each round is cut from its lineage: the result is one checkpointed scan.
+    plan = state._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join") == 0 and "LogicalRDD" in plan
