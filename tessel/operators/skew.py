@@ -10,6 +10,7 @@ if it is too big, the hot keys are left to adaptive skew-join splitting.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,11 +27,15 @@ def hot_keys(df: DataFrame, key: str, min_rows: int = 10_000) -> list:
     """Keys of ``df`` holding more than ``1 / (HOT_SHARE_PER_TASK * cores)``
     of its rows, and at least ``min_rows`` rows."""
     cores = df.sparkSession.sparkContext.defaultParallelism
-    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    total = counts.agg(F.sum("_n")).first()[0] or 0
-    threshold = max(min_rows, total // (HOT_SHARE_PER_TASK * cores))
-    rows = (counts.where(F.col("_n") > threshold).orderBy(F.desc("_n"))
-            .limit(MAX_HOT_KEYS).collect())
+    counts = (df.where(F.col(key).isNotNull()).groupBy(key)
+              .agg(F.count(F.lit(1)).alias("_n")).persist(StorageLevel.MEMORY_AND_DISK))
+    try:
+        total = counts.agg(F.sum("_n")).first()[0] or 0
+        threshold = max(min_rows, total // (HOT_SHARE_PER_TASK * cores))
+        rows = (counts.where(F.col("_n") > threshold).orderBy(F.desc("_n"))
+                .limit(MAX_HOT_KEYS).collect())
+    finally:
+        counts.unpersist()
     return [r[key] for r in rows]
 
 
