@@ -14,9 +14,9 @@ seed per target, and fills in only targets that are still unreached. The
 lowest seed of a frontier vertex is by induction the lowest seed at its
 distance, so the minimum over offers is exact.
 
-Each round's state is cut from its lineage, either by a reliable
-``checkpoint`` or by writing it to a ``RoundStore`` that a rerun resumes
-from.
+Each round's state is cut from its lineage by writing it as Parquet to the
+shared checkpoint folder (or to a ``RoundStore`` that a rerun resumes from)
+and reading it back.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tessel.operators.skew import split_join
-from tessel.session import ensure_checkpoint_dir
+from tessel.session import remove_own_folder, scratch_path, spread
 
 # Seeds are picked from the first lines of the file by a top-L scan; if the
 # first L lines name fewer than n distinct vertices, L grows up to this bound
@@ -113,7 +113,7 @@ def seed_vertices(adj: DataFrame, seeds: Sequence[int]) -> DataFrame:
 
 def prepared_edges(adj: DataFrame) -> DataFrame:
     """Distinct edges, hash-partitioned by ``src`` and persisted for reuse."""
-    return distinct_edges(adj).repartition("src").persist(StorageLevel.MEMORY_AND_DISK)
+    return distinct_edges(spread(adj)).repartition("src").persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def neighbor_messages(state: DataFrame, edges: DataFrame) -> DataFrame:
@@ -168,6 +168,7 @@ def bfs_partition(adj: DataFrame, seeds: Sequence[int], rounds: int | None = 8,
     last completed round. ``on_round(r, state)`` is called after each round.
     """
     edges = prepared_edges(adj)
+    scratch = None if store is not None else scratch_path(adj.sparkSession, "bfs-state")
     try:
         start = None
         if store is not None:
@@ -175,7 +176,7 @@ def bfs_partition(adj: DataFrame, seeds: Sequence[int], rounds: int | None = 8,
         if start is None:
             state = seed_vertices(adj, seeds)
             start = 0
-            state = _cut(state, store, 0)
+            state = _cut(state, store, 0, scratch)
         else:
             state = store.load(start)
         if on_round:
@@ -183,7 +184,7 @@ def bfs_partition(adj: DataFrame, seeds: Sequence[int], rounds: int | None = 8,
         r = start
         while rounds is None or r < rounds:
             r += 1
-            state = _cut(bfs_round(state, edges, r), store, r)
+            state = _cut(bfs_round(state, edges, r), store, r, scratch)
             if on_round:
                 on_round(r, state)
             if rounds is None and state.where(F.col("depth") == r).isEmpty():
@@ -205,11 +206,22 @@ def propagate_labels(adj: DataFrame, seeds: Sequence[int], rounds: int = 6) -> D
     return bfs_partition(adj, seeds, rounds).select("vertex_id", "seed")
 
 
-def _cut(state: DataFrame, store, r: int) -> DataFrame:
+def _cut(state: DataFrame, store, r: int, scratch: str | None) -> DataFrame:
+    """Write round ``r``'s state and continue from the written copy.
+
+    Without a store, the state goes to a Parquet folder of this run under the
+    checkpoint root: one job per round, where a reliable RDD checkpoint would
+    compute the round and then recompute its last stage to write it. The
+    previous round's folder, made by this run and no longer read, is removed.
+    """
     if store is not None:
         return store.save(r, state)
-    ensure_checkpoint_dir(state.sparkSession)
-    return state.checkpoint(eager=True)
+    spark = state.sparkSession
+    path = f"{scratch}/round-{r:05d}"
+    state.write.mode("errorifexists").parquet(path)
+    if r > 0:
+        remove_own_folder(spark, f"{scratch}/round-{r - 1:05d}")
+    return spark.read.parquet(path)
 
 
 def partition_sizes(state: DataFrame) -> DataFrame:

@@ -146,6 +146,7 @@ def test_round_state_plan_stays_short(spark):
     lines = [(int(v), [int(x) for x in rng.integers(0, 60, 2)]) for v in rng.integers(0, 50, 50)]
     adj = adjacency(spark, lines)
     state = G.bfs_partition(adj, G.first_distinct_vertices(adj, 10), 8)
-    # Each round is cut from its lineage: the result is one checkpointed scan.
+    # Each round is cut from its lineage: the result is a scan of the last
+    # written round, with no join left in its plan.
     plan = state._jdf.queryExecution().optimizedPlan().toString()
-    assert plan.count("Join") == 0 and "LogicalRDD" in plan
+    assert plan.count("Join") == 0 and "Relation" in plan
