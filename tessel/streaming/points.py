@@ -61,40 +61,58 @@ def _bad_reason(x: str = "x", y: str = "y"):
 
 def ingest_points(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
                   max_files: int = 1, trigger=None, wait: bool = True) -> StreamingQuery:
-    """Quarantine bad rows (with a reason) and append each new point_id once.
-
-    Within a batch a point_id keeps its earliest-loaded good row (ties: lowest
-    x, then y); ids already in the clean table are skipped. The stream
-    arrives in load order, so the first batch to hold an id holds its first
-    arrival.
+    """Quarantine bad rows (with a reason) and keep each point_id's first
+    good arrival (earliest loaded_at; ties: lowest x, then y).
+
+    Two queries share the source. Bad rows go through the exactly-once
+    Parquet sink to ``out_dir/quarantine``. Good rows feed a running
+    ``min`` per point_id held in the state store. In update mode each batch
+    emits only the ids whose first arrival changed (in a load-ordered stream,
+    only new ids), and these are appended once per batch id to
+    ``out_dir/clean``. A batch costs work in proportion to its own rows, not to
+    the table.
     """
     stream = point_stream(spark, source, max_files)
-    clean = _store(spark, out_dir, "clean")
-    bad = _store(spark, out_dir, "quarantine")
     cols = stream.columns
-    clean_schema = stream.schema
+    tagged = stream.withColumn("reason", _bad_reason())
+    bad_q = (tagged.where(F.col("reason").isNotNull()).writeStream.format("parquet")
+             .option("path", f"{out_dir.rstrip('/')}/quarantine")
+             .option("checkpointLocation", f"{checkpoint.rstrip('/')}/quarantine"))
+    _start(bad_q, trigger, wait)
+
+    others = [c for c in cols if c not in ("point_id", "loaded_at", "x", "y")]
+    key = F.struct("loaded_at", "x", "y", *others)
+    best = (tagged.where(F.col("reason").isNull())
+            .groupBy("point_id").agg(F.min(key).alias("k"))
+            .select("point_id", *[F.col(f"k.{c}").alias(c) for c in cols if c != "point_id"]))
+    clean = _store(spark, out_dir, "clean")
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        done = clean.completed()
-        if batch_id in done:
-            return
-        tagged = batch.withColumn("reason", _bad_reason())
-        if batch_id not in bad.completed():
-            bad.save(batch_id, tagged.where(F.col("reason").isNotNull()))
-        good = tagged.where(F.col("reason").isNull()).drop("reason")
-        key = F.struct("loaded_at", "x", "y", *[c for c in cols if c not in ("loaded_at", "x", "y")])
-        best = (good.groupBy("point_id").agg(F.min(key).alias("k"))
-                .select("point_id", *[F.col(f"k.{c}").alias(c) for c in cols if c != "point_id"]))
-        seen = clean.read_all(clean_schema).select("point_id")
-        clean.save(batch_id, best.join(seen, "point_id", "left_anti").select(*cols))
+        if batch_id not in clean.completed():
+            clean.save(batch_id, batch.select(*cols))
 
-    return _start(stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint),
-                  trigger, wait)
+    w = (best.writeStream.outputMode("update").foreachBatch(each)
+         .option("checkpointLocation", f"{checkpoint.rstrip('/')}/clean"))
+    return _start(w, trigger, wait)
 
 
 def clean_points(spark: SparkSession, out_dir: str, schema) -> DataFrame:
-    """The clean table written by ``ingest_points``."""
-    return _store(spark, out_dir, "clean").read_all(schema)
+    """One row per point_id from the table written by ``ingest_points``.
+
+    An id appears twice in the table only if an earlier-loaded row arrived
+    after it was first kept; the smaller key wins here.
+    """
+    rows = _store(spark, out_dir, "clean").read_all(schema)
+    cols = [f.name for f in schema.fields]
+    others = [c for c in cols if c not in ("point_id", "loaded_at", "x", "y")]
+    key = F.struct("loaded_at", "x", "y", *others)
+    return (rows.groupBy("point_id").agg(F.min(key).alias("k"))
+            .select("point_id", *[F.col(f"k.{c}").alias(c) for c in cols if c != "point_id"]))
+
+
+def quarantined_points(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Bad rows set aside by ``ingest_points``, with their reason."""
+    return spark.read.parquet(f"{out_dir.rstrip('/')}/quarantine")
 
 
 _LINE_SCHEMA = StructType([StructField("file_name", StringType()), StructField("line_no", LongType()),

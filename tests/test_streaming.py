@@ -87,9 +87,9 @@ def test_stream_results_equal_batch_and_survive_restart(spark, tmp_path):
         if cur is None or (r.loaded_at, r.x, r.y) < cur:
             want_clean[r.point_id] = (r.loaded_at, r.x, r.y)
     assert clean == want_clean
-    bad = S._store(spark, out + "/clean", "quarantine").read_all(
-        all_rows.schema.add("reason", "string"))
+    bad = S.quarantined_points(spark, out + "/clean")
     assert bad.count() == all_rows.count() - good.count()
+    assert {r.reason for r in bad.collect()} == {"null coordinate", "NaN coordinate"}
 
 
 def test_point_file_stream(spark, tmp_path):
