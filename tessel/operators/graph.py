@@ -14,13 +14,15 @@ seed per target, and fills in only targets that are still unreached. The
 lowest seed of a frontier vertex is by induction the lowest seed at its
 distance, so the minimum over offers is exact.
 
-Each round's state is cut from its lineage by writing it as Parquet to the
-shared checkpoint folder (or to a ``RoundStore`` that a rerun resumes from)
-and reading it back.
+Each round's state is cut from its lineage by writing it under the shared
+checkpoint folder (bucketed by vertex, so that a round shuffles only the
+offers) or to a ``RoundStore`` that a rerun resumes from, and reading it
+back.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
@@ -165,18 +167,18 @@ def bfs_partition(adj: DataFrame, seeds: Sequence[int], rounds: int | None = 8,
     ``rounds=None`` runs until no new vertex is reached. With a ``store``
     every round's state (round 0 is the seeded state) is written to its own
     folder and read back as the next round's input; a rerun resumes from the
-    last completed round. ``on_round(r, state)`` is called after each round.
+    last completed round. Without one, the state is kept bucketed by vertex
+    (see ``_bucketed_rounds``). ``on_round(r, state)`` is called after each
+    round.
     """
     edges = prepared_edges(adj)
-    scratch = None if store is not None else scratch_path(adj.sparkSession, "bfs-state")
     try:
-        start = None
-        if store is not None:
-            start = store.last_round()
+        if store is None:
+            return _bucketed_rounds(adj, edges, seeds, rounds, on_round)
+        start = store.last_round()
         if start is None:
-            state = seed_vertices(adj, seeds)
+            state = store.save(0, seed_vertices(adj, seeds))
             start = 0
-            state = _cut(state, store, 0, scratch)
         else:
             state = store.load(start)
         if on_round:
@@ -184,7 +186,7 @@ def bfs_partition(adj: DataFrame, seeds: Sequence[int], rounds: int | None = 8,
         r = start
         while rounds is None or r < rounds:
             r += 1
-            state = _cut(bfs_round(state, edges, r), store, r, scratch)
+            state = store.save(r, bfs_round(state, edges, r))
             if on_round:
                 on_round(r, state)
             if rounds is None and state.where(F.col("depth") == r).isEmpty():
@@ -194,6 +196,70 @@ def bfs_partition(adj: DataFrame, seeds: Sequence[int], rounds: int | None = 8,
         edges.unpersist()
 
 
+def _bucketed_rounds(adj: DataFrame, edges: DataFrame, seeds: Sequence[int],
+                     rounds: int | None, on_round) -> DataFrame:
+    """BFS rounds over a state table bucketed by ``vertex_id``.
+
+    The state starts with every vertex that can ever appear (declared ids
+    and every named neighbour, flagged ``declared``), so a round never adds
+    rows: it is a left join of the state with the offers. The bucketed scan
+    already satisfies the join's distribution, and the join keeps it for the
+    next bucketed write, so a round shuffles only the offers. Each round is
+    written under the checkpoint root, which also cuts the lineage; the run
+    drops its own superseded rounds.
+    """
+    spark = adj.sparkSession
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    root = scratch_path(spark, "bfs-state")
+    tag = uuid.uuid4().hex[:12]
+    is_seed = F.col("vertex_id").isin(list(seeds))
+    ids = (adj.select("vertex_id", F.lit(True).alias("declared")).where(F.col("vertex_id").isNotNull())
+           .unionByName(edges.select(F.col("dst").alias("vertex_id"), F.lit(False).alias("declared")))
+           .groupBy("vertex_id").agg(F.max("declared").alias("declared")))
+    state = ids.repartition(buckets, "vertex_id").select(
+        "vertex_id", "declared", F.when(is_seed, F.col("vertex_id")).alias("seed"),
+        F.when(is_seed, F.lit(0)).alias("depth"))
+    tables: list[tuple[str, str]] = []
+
+    def write(df: DataFrame, r: int) -> DataFrame:
+        name, path = f"tessel_bfs_{tag}_{r:05d}", f"{root}/round-{r:05d}"
+        df.write.bucketBy(buckets, "vertex_id").option("path", path).saveAsTable(name)
+        tables.append((name, path))
+        if len(tables) > 1:
+            old_name, old_path = tables.pop(0)
+            spark.sql(f"DROP TABLE IF EXISTS {old_name}")
+            remove_own_folder(spark, old_path)
+        return spark.table(name)
+
+    try:
+        state = write(state, 0)
+        if on_round:
+            on_round(0, _visible(state))
+        r = 0
+        while rounds is None or r < rounds:
+            r += 1
+            frontier = state.where(F.col("depth") == r - 1).select(F.col("vertex_id").alias("src"), "seed")
+            offers = (frontier.join(edges, "src").groupBy(F.col("dst").alias("vertex_id"))
+                      .agg(F.min("seed").alias("offer")))
+            state = write(state.join(offers, "vertex_id", "left").select(
+                "vertex_id", "declared", F.coalesce("seed", "offer").alias("seed"),
+                F.coalesce(F.col("depth"), F.when(F.col("offer").isNotNull(), F.lit(r))).alias("depth")), r)
+            if on_round:
+                on_round(r, _visible(state))
+            if rounds is None and state.where(F.col("depth") == r).isEmpty():
+                break
+        return _visible(spark.read.parquet(tables[-1][1]))
+    finally:
+        for name, _ in tables:
+            spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
+def _visible(state: DataFrame) -> DataFrame:
+    """Declared vertices and reached ones, as ``vertex_id, seed, depth``."""
+    return (state.where(F.col("declared") | F.col("depth").isNotNull())
+            .select("vertex_id", "seed", "depth"))
+
+
 def propagate_labels(adj: DataFrame, seeds: Sequence[int], rounds: int = 6) -> DataFrame:
     """Seed labels spread along directed edges for ``rounds`` rounds; the
     first label a vertex receives sticks (lowest seed among simultaneous
@@ -206,24 +272,6 @@ def propagate_labels(adj: DataFrame, seeds: Sequence[int], rounds: int = 6) -> D
     return bfs_partition(adj, seeds, rounds).select("vertex_id", "seed")
 
 
-def _cut(state: DataFrame, store, r: int, scratch: str | None) -> DataFrame:
-    """Write round ``r``'s state and continue from the written copy.
-
-    Without a store, the state goes to a Parquet folder of this run under the
-    checkpoint root: one job per round, where a reliable RDD checkpoint would
-    compute the round and then recompute its last stage to write it. The
-    previous round's folder, made by this run and no longer read, is removed.
-    """
-    if store is not None:
-        return store.save(r, state)
-    spark = state.sparkSession
-    path = f"{scratch}/round-{r:05d}"
-    state.write.mode("errorifexists").parquet(path)
-    if r > 0:
-        remove_own_folder(spark, f"{scratch}/round-{r - 1:05d}")
-    return spark.read.parquet(path)
-
-
 def partition_sizes(state: DataFrame) -> DataFrame:
     """Vertices per seed; unreached vertices are counted under -1."""
     return (state.groupBy(F.coalesce("seed", F.lit(-1).cast("bigint")).alias("seed"))
