@@ -21,9 +21,11 @@ HOT_SHARE_PER_TASK = 4
 MAX_HOT_KEYS = 1000
 # Largest number of small-side rows broadcast for the hot keys.
 MAX_BROADCAST_ROWS = 2_000_000
+# Keys with fewer rows than this never need splitting: one task handles them.
+MIN_HOT_ROWS = 1_000_000
 
 
-def hot_keys(df: DataFrame, key: str, min_rows: int = 10_000) -> list:
+def hot_keys(df: DataFrame, key: str, min_rows: int = MIN_HOT_ROWS) -> list:
     """Keys of ``df`` holding more than ``1 / (HOT_SHARE_PER_TASK * cores)``
     of its rows, and at least ``min_rows`` rows."""
     cores = df.sparkSession.sparkContext.defaultParallelism
@@ -44,7 +46,7 @@ def _not_in(col: Column, keys: list) -> Column:
 
 
 def split_join(big: DataFrame, small: DataFrame, key: str, how: str = "inner",
-               hot: list | None = None, min_rows: int = 10_000) -> DataFrame:
+               hot: list | None = None, min_rows: int = MIN_HOT_ROWS) -> DataFrame:
     """``big.join(small, key, how)`` with hot keys of ``big`` joined
     map-side. ``how`` is ``inner`` or ``left``."""
     if how not in ("inner", "left"):
