@@ -87,3 +87,43 @@ def _rounds(r: int) -> str:
 
 
 FIVE_ROUND_CENTROIDS_SQL = _rounds(5)
+
+
+def _set_rounds(r: int) -> str:
+    parts = ["""WITH
+pts AS (SELECT row_number() OVER () AS rid, x, y FROM points WHERE isfinite(x) AND isfinite(y)),
+usable AS (
+  SELECT set_name FROM centroid_sets GROUP BY set_name
+  HAVING bool_and(coalesce(isfinite(cx) AND isfinite(cy), false))
+),
+s0 AS (SELECT set_name, pos, cx, cy FROM centroid_sets WHERE set_name IN (SELECT set_name FROM usable))"""]
+    for k in range(1, r + 2):
+        parts.append(f""",
+n{k} AS (
+  SELECT * FROM (
+    SELECT p.rid, p.x, p.y, c.set_name, c.pos,
+           (p.x - c.cx) * (p.x - c.cx) + (p.y - c.cy) * (p.y - c.cy) AS d2,
+           row_number() OVER (PARTITION BY p.rid, c.set_name
+                              ORDER BY sqrt((p.x - c.cx) * (p.x - c.cx) + (p.y - c.cy) * (p.y - c.cy)), c.pos) AS rn
+    FROM pts p CROSS JOIN s{k - 1} c)
+  WHERE rn = 1
+)""")
+        if k <= r:
+            parts.append(f""",
+s{k} AS (SELECT set_name, pos, avg(x) AS cx, avg(y) AS cy FROM n{k} GROUP BY set_name, pos)""")
+    parts.append(f""",
+res AS (
+  SELECT u.set_name,
+         (SELECT CAST(count(*) AS INTEGER) FROM s0 WHERE s0.set_name = u.set_name) AS k_start,
+         (SELECT CAST(count(*) AS INTEGER) FROM s{r} WHERE s{r}.set_name = u.set_name) AS k_end,
+         (SELECT sum(d2) FROM n{r + 1} WHERE n{r + 1}.set_name = u.set_name) AS sse
+  FROM usable u
+)
+SELECT set_name, k_start, k_end, sse,
+       set_name = (SELECT set_name FROM res ORDER BY sse, set_name LIMIT 1) AS best
+FROM res
+""")
+    return "".join(parts)
+
+
+BEST_SET_RANKING_SQL = _set_rounds(5)
