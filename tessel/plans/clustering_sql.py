@@ -127,3 +127,26 @@ FROM res
 
 
 BEST_SET_RANKING_SQL = _set_rounds(5)
+
+
+def _trace(r: int) -> str:
+    parts = [f"WITH {_BASE}"]
+    for k in range(1, r + 1):
+        parts.append(", " + _nearest("pts", f"c{k - 1}", f"a{k}"))
+        parts.append(f", c{k} AS (SELECT pos, avg(x) AS cx, avg(y) AS cy FROM a{k} GROUP BY pos)")
+    rows = []
+    for k in range(1, r + 1):
+        moved = ("CAST(NULL AS BIGINT)" if k == 1 else
+                 f"(SELECT count(*) FROM a{k} JOIN a{k - 1} USING (rid) WHERE a{k}.pos <> a{k - 1}.pos)")
+        rows.append(f"""SELECT {k} AS round,
+       (SELECT CAST(count(*) AS INTEGER) FROM c{k - 1}) AS k_in,
+       (SELECT CAST(count(*) AS INTEGER) FROM c{k}) AS k_out,
+       {moved} AS moved,
+       (SELECT sum((x - cx) * (x - cx) + (y - cy) * (y - cy)) FROM a{k}) AS sse,
+       (SELECT max(sqrt((n.cx - o.cx) * (n.cx - o.cx) + (n.cy - o.cy) * (n.cy - o.cy)))
+        FROM c{k} n JOIN c{k - 1} o USING (pos)) AS max_shift""")
+    parts.append("\n" + "\nUNION ALL\n".join(rows) + "\n")
+    return "".join(parts)
+
+
+FIVE_ROUND_TRACE_SQL = _trace(5)
