@@ -81,7 +81,9 @@ def write_partition_sizes(spark: SparkSession, tables_dir: str, out_dir: str | N
     style, under ``out_dir`` (a new folder under the checkpoint root by
     default)."""
     out_dir = out_dir or scratch_path(spark, "partition-size-lines")
-    sizes = partition_sizes(spark, tables_dir, rounds).cache()
+    # One row per seed plus one for unreached vertices: small by construction.
+    rows = partition_sizes(spark, tables_dir, rounds).collect()
+    sizes = spark.createDataFrame(rows, "seed bigint, n bigint")
     frames = []
     for style in PARTITION_STYLES:
         lines = partition_size_lines(sizes, style)
