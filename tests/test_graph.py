@@ -150,3 +150,18 @@ def test_round_state_plan_stays_short(spark):
     # written round, with no join left in its plan.
     plan = state._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Join") == 0 and "Relation" in plan
+
+
+def test_bfs_ignores_partitioning(spark):
+    rng = np.random.default_rng(42)
+    lines = [(int(v), [int(x) for x in rng.integers(0, 150, 3)]) for v in rng.integers(0, 120, 140)]
+    adj = adjacency(spark, lines)
+    seeds = G.first_distinct_vertices(adj, 10)
+    base = state_of(G.bfs_partition(adj, seeds, 8))
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        for parts in (1, 5):
+            spark.conf.set("spark.sql.shuffle.partitions", str(parts))
+            assert state_of(G.bfs_partition(adj.repartition(parts + 3), seeds, 8)) == base
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)

@@ -69,3 +69,21 @@ def test_plan_has_no_cartesian_product(spark):
     n = spark.createDataFrame(N_SMALL, SCHEMA)
     plan = MX.multiply(m, n)._jdf.queryExecution().executedPlan().toString()
     assert "Cartesian" not in plan and "NestedLoop" not in plan
+
+
+def test_product_ignores_partitioning(spark):
+    rng = np.random.default_rng(41)
+    m = [(int(i), int(k), float(v)) for i, k, v in
+         zip(rng.integers(0, 50, 600), rng.integers(0, 30, 600), np.round(rng.uniform(-10, 10, 600) * 4) / 4)]
+    n = [(int(k), int(j), float(v)) for k, j, v in
+         zip(rng.integers(0, 30, 400), rng.integers(0, 40, 400), np.round(rng.uniform(-10, 10, 400) * 4) / 4)]
+    base = sorted(MX.multiply(spark.createDataFrame(m, SCHEMA), spark.createDataFrame(n, SCHEMA)).collect())
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        for parts in (1, 7):
+            spark.conf.set("spark.sql.shuffle.partitions", str(parts))
+            got = MX.multiply(spark.createDataFrame(m, SCHEMA).repartition(parts + 2),
+                              spark.createDataFrame(n, SCHEMA).repartition(parts))
+            assert sorted(got.collect()) == base
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
