@@ -45,12 +45,6 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint`` usable when only the setting is given."""
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
-
-
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder path under the checkpoint root for one run."""
     return f"{checkpoint_root(spark)}/tessel-{name}-{uuid.uuid4().hex[:12]}"
