@@ -7,7 +7,7 @@ import re
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tessel.sources.text import parse_adjacency, parse_points
+from tessel.sources.text import parse_adjacency, parse_matrix, parse_points
 
 DEC = re.compile(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?")
 INT = re.compile(r"[+-]?[0-9]+")
@@ -68,3 +68,31 @@ def test_adjacency_parser_matches_python(spark, lines):
     got = [(r.vertex_id, r.neighbors, r.ok) for r in
            parse_adjacency(frame(spark, lines)).orderBy("line_no").collect()]
     assert got == [py_adjacency(s) for s in lines]
+
+
+def py_matrix(line):
+    f = [re.sub(r"^\s+|\s+$", "", x) for x in line.split(",")]
+
+    def whole(i):
+        if len(f) <= i or INT.fullmatch(f[i]) is None or not -(1 << 63) <= int(f[i]) < (1 << 63):
+            return None
+        return int(f[i])
+
+    v = float(f[2]) if len(f) > 2 and DEC.fullmatch(f[2]) else None
+    return (whole(0), whole(1), v)
+
+
+MATRIX_LINES = st.lists(st.lists(st.sampled_from(["0", "3", "12", "-", ".", "e", "5", ",", ",", " ", "\t",
+                                                  "\r", "x", "NaN", "２"]), max_size=8).map("".join),
+                        min_size=1, max_size=60)
+
+
+@settings(max_examples=25, deadline=None)
+@given(MATRIX_LINES)
+def test_matrix_parser_matches_python(spark, lines):
+    got = [(r.i, r.j, r.v) for r in parse_matrix(frame(spark, lines), "M").orderBy("line_no").collect()]
+    want = [py_matrix(s) for s in lines]
+    for g, w in zip(got, want):
+        assert g[:2] == w[:2]
+        assert (g[2] is None and w[2] is None) or g[2] == w[2] or (math.isinf(g[2]) and math.isinf(w[2]))
+    assert len(got) == len(want)
