@@ -150,3 +150,25 @@ def _trace(r: int) -> str:
 
 
 FIVE_ROUND_TRACE_SQL = _trace(5)
+
+
+def _until_converged(cap: int) -> str:
+    parts = [f"WITH {_BASE}"]
+    for k in range(1, cap + 1):
+        parts.append(", " + _nearest("pts", f"c{k - 1}", f"a{k}"))
+        parts.append(f", c{k} AS (SELECT pos, avg(x) AS cx, avg(y) AS cy, count(*) AS n "
+                     f"FROM a{k} GROUP BY pos)")
+    moved = " UNION ALL ".join(
+        f"SELECT {k} AS r, (SELECT count(*) FROM a{k} JOIN a{k - 1} USING (rid) "
+        f"WHERE a{k}.pos <> a{k - 1}.pos) AS moved" for k in range(2, cap + 1))
+    finals = " UNION ALL ".join(f"SELECT {k} AS r, pos, cx, cy, n FROM c{k}" for k in range(1, cap + 1))
+    parts.append(f""",
+moves AS ({moved}),
+stop AS (SELECT coalesce((SELECT min(r) FROM moves WHERE moved = 0), {cap}) AS r),
+finals AS ({finals})
+SELECT pos, cx, cy, n, CAST(r AS INTEGER) AS rounds FROM finals WHERE r = (SELECT r FROM stop)
+""")
+    return "".join(parts)
+
+
+CONVERGED_CENTROIDS_SQL = _until_converged(100)
