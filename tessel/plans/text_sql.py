@@ -76,3 +76,9 @@ SELECT file_name, line_no,
        CASE WHEN len(fs) >= 3 AND regexp_full_match(fs[3], '{_DEC}') THEN TRY_CAST(fs[3] AS DOUBLE) END AS v
 FROM f
 """
+
+UNUSABLE_CENTROID_FILES_SQL = f"""
+WITH c AS ({CENTROID_LINES_SQL})
+SELECT file_name, count(*) AS lines, count(*) FILTER (WHERE NOT ok) AS invalid
+FROM c GROUP BY file_name HAVING count(*) FILTER (WHERE NOT ok) > 0
+"""
