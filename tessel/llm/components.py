@@ -1,6 +1,6 @@
-"""Connected components of a graph given as a table of links.
+"""Comparing the rows of groups, and connected components of the links found.
 
-Every round moves all links one step towards stars around the smallest node
+Components: every round moves all links one step towards stars around the smallest node
 of each component (the alternating large-star and small-star steps), so the
 number of rounds grows with the logarithm of the longest path. Links never
 leave the executors.
@@ -14,6 +14,24 @@ from pyspark.sql import functions as F
 from tessel.llm.common import stored
 
 
+def into_cells(rows: DataFrame, item: str, cell_rows: int) -> DataFrame:
+    """``rows`` without column ``key`` and with ``cell``, so that any two rows of
+    a key meet in some cell.
+
+    A group of more than ``cell_rows`` rows is cut into parts by a hash of
+    ``item``, and each pair of parts gets a cell, so no task needs a whole hot
+    group. Rows that are alone with their key are dropped.
+    """
+    sizes = rows.groupBy("key").agg(F.count("*").alias("n"))
+    parts = F.ceil(F.col("n") / cell_rows).alias("parts")
+    dealt = rows.join(sizes.where("n > 1").select("key", parts), "key").withColumn("part", F.pmod(F.xxhash64(item), "parts"))
+    others = F.when(F.col("parts") == 1, F.array(F.lit(0).cast("long"))).otherwise(F.filter(
+        F.sequence(F.lit(0).cast("long"), F.col("parts") - 1), lambda o: o != F.col("part")))
+    met = dealt.select("*", F.explode(others).alias("other"))
+    return (met.withColumn("cell", F.xxhash64("key", F.least("part", "other"), F.greatest("part", "other")))
+            .drop("key", "parts", "part", "other"))
+
+
 def _large_star(links: DataFrame) -> DataFrame:
     """Tie every neighbour above a node to the smallest node around it."""
     both = links.select("node", "to").unionByName(links.select(F.col("to").alias("node"), F.col("node").alias("to")))

@@ -23,14 +23,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessel.llm.common import column, pack, stored
-from tessel.llm.components import connected_components
+from tessel.llm.components import connected_components, into_cells
 from tessel.sources.tables import load_table
 
 BITS = 64
 #: Seed of the shingle hash.
 SEED = 42
-#: Rows of one hot group that one task compares with as many others.
-CELL_ROWS = 1 << 16
 #: Node pairs examined at a time.
 PAIR_BLOCK = 1 << 21
 
@@ -127,12 +125,10 @@ def _join(label: np.ndarray, i: np.ndarray, j: np.ndarray) -> None:
             label[:] = up
 
 
-def near_fingerprints(codes: DataFrame, max_bits: int, cell_rows: int = CELL_ROWS) -> DataFrame:
+def near_fingerprints(codes: DataFrame, max_bits: int, cell_rows: int = 1 << 16) -> DataFrame:
     """``a`` and ``b``: links that connect all codes within ``max_bits``.
 
-    ``codes`` has one distinct code per row in column ``fingerprint``. A group
-    of more than ``cell_rows`` codes is cut into parts, and each pair of parts
-    is compared as a cell of its own, so no task holds a whole hot group.
+    ``codes`` has one distinct code per row in column ``fingerprint``.
     """
     edges = [BITS * k // (max_bits + 1) for k in range(max_bits + 2)]
     blocks = F.array(*[
@@ -140,14 +136,7 @@ def near_fingerprints(codes: DataFrame, max_bits: int, cell_rows: int = CELL_ROW
                  F.shiftrightunsigned("fingerprint", low).bitwiseAND(F.lit((1 << (high - low)) - 1)).alias("bits"))
         for k, (low, high) in enumerate(zip(edges, edges[1:]))])
     dealt = codes.select("fingerprint", F.inline(blocks))
-    sizes = dealt.groupBy("block", "bits").agg(F.ceil(F.count("*") / cell_rows).alias("parts"), F.count("*").alias("n"))
-    dealt = dealt.join(sizes.where("n > 1").drop("n"), ["block", "bits"])
-    part = F.pmod(F.xxhash64("fingerprint"), "parts")
-    cells = F.when(F.col("parts") == 1, F.array(F.struct(F.lit(0).cast("long").alias("p"), F.lit(0).cast("long").alias("q")))).otherwise(
-        F.transform(F.filter(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1), lambda o: o != part),
-                    lambda o: F.struct(F.least(part, o).alias("p"), F.greatest(part, o).alias("q"))))
-    placed = dealt.select(F.xxhash64("block", "bits").alias("key"), "fingerprint", F.inline(cells)).select(
-        F.xxhash64("key", "p", "q").alias("cell"), "fingerprint")
+    placed = into_cells(dealt.select(F.xxhash64("block", "bits").alias("key"), "fingerprint"), "fingerprint", cell_rows)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cell, code = np.empty(0, np.int64), np.empty(0, np.int64)

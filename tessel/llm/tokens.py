@@ -13,6 +13,7 @@ of whole documents, in ascending order of their ids.
 from __future__ import annotations
 
 import json
+import os
 import re
 import zlib
 from collections.abc import Iterator
@@ -36,7 +37,7 @@ RANK_BITS = 512
 #: Encoded words that a worker remembers before it starts anew.
 CACHE_WORDS = 500_000
 
-SEGMENT = ("part int, number long, keys array<long>, lengths array<long>, n_tokens long, "
+SEGMENT = ("part int, offset long, keys array<long>, lengths array<long>, n_tokens long, "
            "levels array<struct<chunks: binary, more: binary, ranks: binary>>")
 
 
@@ -148,12 +149,12 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int,
     end = np.array([end_id], "<u4").tobytes()
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, part, number = encoder(spec).encode, TaskContext.get().partitionId(), 0
+        encode, part, offset = encoder(spec).encode, TaskContext.get().partitionId(), 0
         keys, data, size = [], [], 0
 
         def made() -> pa.RecordBatch:
             levels = pack_ids(np.frombuffer(b"".join(data), "<u4"))
-            row = {"part": part, "number": number, "keys": keys, "lengths": [len(d) // 4 for d in data],
+            row = {"part": part, "offset": offset, "keys": keys, "lengths": [len(d) // 4 for d in data],
                    "n_tokens": size, "levels": levels}
             return pa.RecordBatch.from_pylist([row], schema)
 
@@ -164,12 +165,12 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int,
                 size += len(data[-1]) // 4
                 if size >= segment_tokens:
                     yield made()
-                    keys, data, size, number = [], [], 0, number + 1
+                    keys, data, size, offset = [], [], 0, offset + size
         if keys:
             yield made()
 
     level = pa.struct([("chunks", pa.binary()), ("more", pa.binary()), ("ranks", pa.binary())])
-    schema = pa.schema([("part", pa.int32()), ("number", pa.int64()), ("keys", pa.list_(pa.int64())),
+    schema = pa.schema([("part", pa.int32()), ("offset", pa.int64()), ("keys", pa.list_(pa.int64())),
                         ("lengths", pa.list_(pa.int64())), ("n_tokens", pa.int64()), ("levels", pa.list_(level))])
     order = ["key", "tie"]
     (docs.select(column(key).cast("long").alias("key"), column(text).alias("text"), F.xxhash64(column(text)).alias("tie"))
@@ -178,15 +179,16 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int,
 
 
 def segment_starts(spark: SparkSession, path: str) -> DataFrame:
-    """The segments of a store with ``start``, the ids in all segments before."""
+    """The segments of a store with ``start``, the ids in all segments before.
+
+    Each part knows its segments' offsets, so only the parts, one row for each
+    task that wrote the store, are summed up and broadcast.
+    """
     store = spark.read.parquet(path)
-    earlier = lambda w: w.rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = store.groupBy("part").agg(F.sum("n_tokens").alias("ids")).select(
-        "part", F.coalesce(F.sum("ids").over(earlier(Window.orderBy("part"))), F.lit(0)).alias("part_start"))
-    within = F.sum("n_tokens").over(earlier(Window.partitionBy("part").orderBy("number")))
-    starts = store.select("part", "number", F.coalesce(within, F.lit(0)).alias("offset"))
-    starts = starts.join(parts, "part").select("part", "number", (F.col("part_start") + F.col("offset")).alias("start"))
-    return store.join(starts, ["part", "number"])
+        "part", F.coalesce(F.sum("ids").over(before), F.lit(0)).alias("part_start"))
+    return store.join(F.broadcast(parts), "part").withColumn("start", F.col("part_start") + F.col("offset"))
 
 
 def token_at(spark: SparkSession, path: str, position: int) -> int:
@@ -233,6 +235,4 @@ def document_tokens(spark: SparkSession, tables_dir: str, tokenizer_file: str |
 
 def default_tokenizer() -> str:
     """``byte_bpe_50k.json`` in the folder that TOKENIZER_DIR names."""
-    import os
-
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
