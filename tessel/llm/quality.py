@@ -22,8 +22,10 @@ from tessel.sources.tables import load_table
 
 #: Words in a window of the repetition count.
 WINDOW = 8
+#: Least probability of being good; only near-certain rejects go.
+THRESHOLD = 0.1
 #: Characters that mark menus, markup and noise.
-SYMBOLS = "#*$%&|<>"
+SYMBOLS = r"[#*$%&|<>]+"
 
 
 def _repeated_words(words: Column) -> Column:
@@ -75,7 +77,7 @@ def text_statistics(text: Column) -> Column:
         (F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines")))
     return F.struct(
         by_word.alias("word"), by_line.alias("line"),
-        without(r"[#*$%&|<>]+").cast("long").alias("n_symbols"),
+        without(SYMBOLS).cast("long").alias("n_symbols"),
         without(r"\p{L}+").cast("long").alias("n_letters"),
         without(r"\p{Lu}+").cast("long").alias("n_capitals"),
         without(r"!+").cast("long").alias("n_shouts"))
@@ -153,24 +155,17 @@ def fit_votes(counts: dict[tuple[int, ...], int], n_rules: int, rounds: int = 20
     return model
 
 
-def judge_quality(docs: DataFrame, text: str = "text", threshold: float = 0.1,
-                  carry: list[str] | None = None) -> DataFrame:
-    """``row`` (the input row, or its columns ``carry``), ``stats``, ``votes``, ``base_failed``,
-    ``p_good`` and ``kept`` for every row of ``docs``.
-
-    A text of under 20 words, or with over 30% of its words in repeated
-    windows, fails outright; the others are kept when the posterior
-    probability of being good reaches ``threshold``. Null and empty texts
-    count as texts of no words. Repeated rows are judged alike, each on its
-    own row. The rows and their statistics are written once to the shared
-    folder, because the model needs all votes before it can judge any.
-    """
-    spark = docs.sparkSession
+def _scored(docs: DataFrame, text: str, carry: list[str] | None) -> DataFrame:
     scored = pack(docs, text, carry).select("row", text_statistics(F.col("text")).alias("stats"))
-    votes = rule_votes(F.col("stats"))
-    scored = stored(scored.select("row", "stats", F.array(*votes.values()).alias("votes")), "quality")
+    return scored.select("row", "stats", F.array(*rule_votes(F.col("stats")).values()).alias("votes"))
+
+
+def _fit(scored: DataFrame) -> VoteModel:
     counts = {tuple(r["votes"]): r["count"] for r in scored.groupBy("votes").count().collect()}
-    model = fit_votes(counts, len(votes))
+    return fit_votes(counts, len(rule_votes(F.col("stats"))))
+
+
+def _judged(scored: DataFrame, model: VoteModel, threshold: float) -> DataFrame:
     odds = F.lit(model.prior)
     for j, weight in enumerate(model.weight):
         vote = F.get("votes", F.lit(j))
@@ -182,9 +177,29 @@ def judge_quality(docs: DataFrame, text: str = "text", threshold: float = 0.1,
             .withColumn("kept", ~F.col("base_failed") & (F.col("p_good") >= threshold)))
 
 
-def keep_good_documents(docs: DataFrame, text: str = "text") -> DataFrame:
-    """The rows of ``docs`` that ``judge_quality`` keeps, columns unchanged."""
-    return judge_quality(docs, text).where("kept").select("row.*")
+def judge_quality(docs: DataFrame, carry: list[str], text: str = "text", threshold: float = THRESHOLD) -> DataFrame:
+    """``row`` (the columns ``carry``), ``stats``, ``votes``, ``base_failed``,
+    ``p_good`` and ``kept`` for every row of ``docs``.
+
+    A text of under 20 words, or with over 30% of its words in repeated
+    windows, fails outright; the others are kept when the posterior
+    probability of being good reaches ``threshold``. Null and empty texts
+    count as texts of no words. Repeated rows are judged alike, each on its
+    own row. The statistics are written once to the shared folder, because the
+    model needs all votes before it can judge any.
+    """
+    scored = stored(_scored(docs, text, carry), "quality")
+    return _judged(scored, _fit(scored), threshold)
+
+
+def keep_good_documents(docs: DataFrame, text: str = "text", threshold: float = THRESHOLD) -> DataFrame:
+    """The rows of ``docs`` that ``judge_quality`` would keep, columns unchanged.
+
+    The texts are read twice, for the votes and for the verdicts, so that no
+    copy of the corpus has to be written in between.
+    """
+    scored = _scored(docs, text, None)
+    return _judged(scored, _fit(scored), threshold).where("kept").select("row.*")
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
