@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessel.llm.common import column, pack, stored
+from tessel.llm.common import column, stored
 from tessel.llm.components import connected_components, into_cells
 from tessel.sources.tables import load_table
 
@@ -190,20 +190,21 @@ def link_near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text",
 def drop_near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text",
                      shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
     """One row of each group of linked documents, columns unchanged: the one
-    with the smallest key (nulls last, then in stored order).
+    with the smallest key, nulls last, then by a hash of the row.
 
-    Documents without a word count as copies of each other. The rows are
-    written once with a row number, so that repeated rows and repeated or null
-    keys can be told apart.
+    Documents without a word count as copies of each other. Of rows that are
+    equal in every column one stays at most.
     """
-    rows = stored(pack(docs, text).select(
-        "row", F.monotonically_increasing_id().alias("number"),
-        fingerprints(F.col("text"), shingle_words).alias("fingerprint")), "numbered")
-    rank = F.struct(F.col("row")[key].isNull().alias("none"), F.col("row")[key].alias("key"), F.col("number"))
-    firsts = stored(rows.groupBy("fingerprint").agg(F.min(rank).alias("first")), "firsts")
+    own = docs.select(F.struct(*[column(c) for c in docs.columns]).alias("row"))
+    # 128 bits stand for a row, so its text is needed again only if it stays.
+    own = own.select("row", F.xxhash64("row").alias("h1"), F.xxhash64(F.lit(1), "row").alias("h2"))
+    prints = stored(own.select(F.col("row").getField(key).alias("key"), "h1", "h2", fingerprints(
+        F.col("row").getField(text), shingle_words).alias("fingerprint")), "fingerprints")
+    rank = F.struct(F.col("key").isNull().alias("none"), "key", "h1", "h2")
+    firsts = stored(prints.groupBy("fingerprint").agg(F.min(rank).alias("first")), "firsts")
     kept = (fingerprint_components(firsts, max_bits).join(firsts, "fingerprint")
-            .groupBy("component").agg(F.min("first").alias("first")).select(F.col("first.number").alias("number")))
-    return rows.join(kept, "number", "left_semi").select("row.*")
+            .groupBy("component").agg(F.min("first").alias("first")).select("first.h1", "first.h2"))
+    return own.join(kept, ["h1", "h2"], "left_semi").dropDuplicates(["h1", "h2"]).select("row.*")
 
 
 def document_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
