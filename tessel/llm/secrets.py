@@ -12,6 +12,7 @@ character pairs, at most 65 squared for each model.
 from __future__ import annotations
 
 import math
+from collections import Counter
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -63,23 +64,31 @@ def find_spans(text: Column, kind: str, pattern: str, group: int = 0, least: int
 
 
 def _pairs(value: Column) -> Column:
-    return F.transform(F.sequence(F.lit(1), F.char_length(value) - 1), lambda i: F.substring(value, i, F.lit(2)))
+    return bind(F.split(value, ""), lambda chars: F.transform(
+        F.sequence(F.lit(0), F.char_length(value) - 2), lambda i: F.concat(F.get(chars, i), F.get(chars, i + 1))))
 
 
 def train_ratios(strings: DataFrame) -> dict[str, float]:
     """What each pair of characters adds to the log-likelihood ratio.
 
-    ``strings`` has labelled samples: ``value`` and ``secret``. Pairs are smoothed
-    by half a count; without samples of a kind, its next characters are all
-    equally likely.
+    ``strings`` has labelled samples: ``value`` and ``secret``. Rare pairs fall
+    back on how common their second character is, and one sighting of each pair
+    is taken off, so a lone secret among the ordinary strings teaches nothing.
+    Without samples of a kind, all its characters are equally likely.
     """
     counts = strings.where(F.char_length("value") > 1).select("secret", F.explode(_pairs(F.col("value"))).alias("pair")) \
         .groupBy("secret", "pair").count().collect()
-    seen = {(r["secret"], r["pair"]): r["count"] for r in counts}
-    after: dict[tuple[bool, str], int] = {}
-    for (secret, pair), n in seen.items():
-        after[secret, pair[0]] = after.get((secret, pair[0]), 0) + n
-    chance = lambda secret, a, b: (seen.get((secret, a + b), 0) + 0.5) / (after.get((secret, a), 0) + 0.5 * len(ALPHABET))
+    pair = Counter({(r["secret"], r["pair"]): r["count"] - 1 for r in counts})
+    after, single, total = Counter(), Counter(), Counter()
+    for (secret, (a, b)), n in pair.items():
+        after[secret, a] += n
+        single[secret, b] += n
+        total[secret] += n
+
+    def chance(secret: bool, a: str, b: str) -> float:
+        alone = (single[secret, b] + 0.5) / (total[secret] + 0.5 * len(ALPHABET))
+        return (pair[secret, a + b] + 2 * alone) / (after[secret, a] + 2)
+
     return {a + b: math.log(chance(True, a, b) / chance(False, a, b)) for a in ALPHABET for b in ALPHABET}
 
 
