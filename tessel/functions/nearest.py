@@ -33,9 +33,6 @@ from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField,
 # with each task means executors need NumPy and PyArrow, but not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Centroid lists are shipped to every task; beyond this size a list is
-# rejected rather than silently blowing up task memory.
-MAX_CENTROIDS = 1_000_000
 # Largest rows x centroids matrix evaluated at once inside a task.
 _BLOCK_CELLS = 1 << 20
 # Centroids compared per chunk when k is large.
@@ -55,9 +52,6 @@ class Centroids:
     def from_rows(rows, name: str = "") -> "Centroids":
         """Build from (pos, cx, cy) tuples in any order."""
         rows = sorted((int(p), float(a), float(b)) for p, a, b in rows)
-        if len(rows) > MAX_CENTROIDS:
-            raise ValueError(f"centroid list {name!r} has {len(rows)} rows; "
-                             f"the limit is {MAX_CENTROIDS}")
         pos = np.array([r[0] for r in rows], dtype=np.int32)
         cx = np.array([r[1] for r in rows], dtype=np.float64)
         cy = np.array([r[2] for r in rows], dtype=np.float64)
@@ -107,7 +101,9 @@ def _top(xs: np.ndarray, ys: np.ndarray, c: Centroids, want_second: bool):
                 d_masked = d.copy()
                 d_masked[np.arange(n), i1] = np.inf
                 i2 = np.argmin(d_masked, axis=1)
-                d2 = d_masked[np.arange(n), i2]
+                # All others infinitely far: the lowest of them, never the first again.
+                i2 = np.where(i2 == i1, (i1 == 0).astype(np.int64), i2)
+                d2 = d[np.arange(n), i2]
                 has2 = np.ones(n, dtype=bool)
             else:
                 i2 = np.zeros(n, dtype=np.int64)

@@ -6,15 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessel.operators.clustering import BadCentroids, validate_centroids
-from tessel.functions.nearest import MAX_CENTROIDS, Centroids
+from tessel.functions.nearest import Centroids
+from tessel.session import scratch_path
 from tessel.sources.text import parse_adjacency, parse_centroid_lines, parse_points, read_lines
 
 
 def quarantine(parsed: DataFrame, path: str | None) -> None:
-    """Write the file and line number of every invalid line to ``path``."""
-    if path:
-        (parsed.where(~F.col("ok")).select("file_name", "line_no", F.lit("unparsable").alias("reason"))
-         .write.mode("errorifexists").parquet(path))
+    """Write the file and line number of every invalid line to ``path``, or to
+    a new ``quarantine`` folder in the shared checkpoint folder."""
+    (parsed.where(~F.col("ok")).select("file_name", "line_no", F.lit("unparsable").alias("reason"))
+     .write.mode("errorifexists").parquet(path or scratch_path(parsed.sparkSession, "quarantine")))
 
 
 def load_points(spark: SparkSession, paths, quarantine_path: str | None) -> DataFrame:
@@ -32,7 +33,7 @@ def load_centroid_file(spark: SparkSession, path: str) -> Centroids:
     """
     try:
         lines = read_lines(spark, path)
-        rows = parse_centroid_lines(lines).limit(MAX_CENTROIDS + 1).collect()
+        rows = parse_centroid_lines(lines).collect()
     except Exception as e:
         if type(e).__name__ in ("AnalysisException", "FileNotFoundError"):
             raise BadCentroids(f"centroid file {path} cannot be read: {e}") from e

@@ -13,6 +13,7 @@ prints ``(seed,count)`` lines.
 from __future__ import annotations
 
 import argparse
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,12 +34,13 @@ def _graph(spark: SparkSession, graph_path, quarantine_path: str | None):
 def bfs(spark: SparkSession, graph_path, work_dir: str, out_dir: str, rounds: int = 8) -> DataFrame:
     """Write partition sizes to ``out_dir``; return ``seed, n``.
 
-    Invalid lines go to ``work_dir/quarantine`` and round snapshots to
+    Invalid lines go to ``work_dir/quarantine``, one folder an attempt, and round snapshots to
     ``work_dir/rounds``.
     """
     work = work_dir.rstrip("/")
     store = RoundStore(spark, f"{work}/rounds")
-    q = f"{work}/quarantine" if store.last_round() is None else None
+    # A folder for each attempt, so that one cut short never blocks the next.
+    q = f"{work}/quarantine/attempt={uuid.uuid4().hex[:12]}"
     adj, seeds = _graph(spark, graph_path, q)
     try:
         state = G.bfs_partition(adj, seeds, rounds, store=store)

@@ -10,14 +10,15 @@ centroids come back to the driver.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from itertools import count
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessel.functions.nearest import (
-    MAX_CENTROIDS, Centroids, NearestSpec, nearest_columns, nearest_rows_per_set,
+    Centroids, NearestSpec, nearest_columns, nearest_rows_per_set,
 )
 from tessel.functions.parse import is_finite
 from tessel.session import spread
@@ -37,11 +38,10 @@ def load_centroid_set(centroid_sets: DataFrame, name: str) -> Centroids:
     """Collect one named set (``set_name, pos, cx, cy``) and validate it.
 
     Raises ``BadCentroids`` when the set has no rows or any coordinate is null
-    or non-finite. Only the set's rows reach the driver, and their number is
-    checked against ``MAX_CENTROIDS`` before they are collected.
+    or non-finite. Only the set's rows reach the driver.
     """
     rows = (centroid_sets.where(F.col("set_name") == name)
-            .select("pos", "cx", "cy").limit(MAX_CENTROIDS + 1).collect())
+            .select("pos", "cx", "cy").collect())
     return validate_centroids(rows, name)
 
 
@@ -49,8 +49,6 @@ def validate_centroids(rows, name: str = "") -> Centroids:
     """Turn (pos, cx, cy) rows into ``Centroids`` or raise ``BadCentroids``."""
     if not rows:
         raise BadCentroids(f"centroid set {name!r} is empty")
-    if len(rows) > MAX_CENTROIDS:
-        raise BadCentroids(f"centroid set {name!r} exceeds {MAX_CENTROIDS} rows")
     for p, cx, cy in rows:
         for v in (cx, cy):
             if v is None or not (abs(v) < float("inf")):
@@ -65,26 +63,14 @@ def usable_sets(centroid_sets: DataFrame) -> dict[str, Centroids]:
     sets are collected.
     """
     ok = (centroid_sets.groupBy("set_name")
-          .agg(F.count(F.lit(1)).alias("k"),
-               F.min(is_finite(F.col("cx")) & is_finite(F.col("cy"))).alias("ok"))
+          .agg(F.min(is_finite(F.col("cx")) & is_finite(F.col("cy"))).alias("ok"))
           .where(F.col("ok")))
-    names = {r["set_name"]: r["k"] for r in ok.collect()}
-    total = sum(names.values())
-    if total > MAX_CENTROIDS:
-        raise BadCentroids(f"{total} centroids in usable sets exceed {MAX_CENTROIDS}")
-    rows = (centroid_sets.join(F.broadcast(ok.select("set_name")), "set_name")
-            .select("set_name", "pos", "cx", "cy").collect())
-    grouped: dict[str, list] = {n: [] for n in names}
-    for r in rows:
-        grouped[r["set_name"]].append((r["pos"], r["cx"], r["cy"]))
+    grouped: dict[str, list] = {}
+    for r in centroid_sets.join(ok, "set_name").select("set_name", "pos", "cx", "cy").collect():
+        grouped.setdefault(r["set_name"], []).append((r["pos"], r["cx"], r["cy"]))
     return {n: Centroids.from_rows(v, n) for n, v in sorted(grouped.items())}
 
 
-def centroids_frame(spark: SparkSession, c: Centroids) -> DataFrame:
-    """The centroid list as a small DataFrame ``pos int, cx double, cy double``."""
-    return spark.createDataFrame(c.rows(), "pos int, cx double, cy double")
-
-
 def centroid_distances(points: DataFrame, c: Centroids, x: str = "x", y: str = "y") -> DataFrame:
     """One row per point and centroid with ``pos`` and ``dist``.
 
@@ -155,8 +141,11 @@ def lloyd_round(points: DataFrame, c: Centroids, prev: Centroids | None = None,
     """Run one round and collect its k result rows.
 
     When ``prev`` is given, the same pass also labels points against it and
-    counts the points whose label differs (``moved``).
+    counts the points whose label differs (``moved``). Without a centroid left
+    (no point had finite coordinates) there is nothing to label or move.
     """
+    if not len(c):
+        return RoundResult(c, {}, 0, 0.0)
     specs = [NearestSpec(c, pos="pos", d2="d2" if with_cost else None)]
     if prev is not None:
         specs.append(NearestSpec(prev, pos="prev_pos"))
@@ -209,10 +198,11 @@ def kmeans(points: DataFrame, c: Centroids, rounds: int = 5, method: str = "arro
         pts.unpersist()
 
 
-def kmeans_until_converged(points: DataFrame, c: Centroids, max_rounds: int = 100,
+def kmeans_until_converged(points: DataFrame, c: Centroids, max_rounds: int | None = 100,
                            method: str = "arrow", x: str = "x", y: str = "y"
                            ) -> tuple[RoundResult, int]:
-    """Lloyd rounds until a round moves no point, or ``max_rounds`` ran.
+    """Lloyd rounds until a round moves no point, or ``max_rounds`` ran (None:
+    no limit).
 
     Round r compares each point's label under the centroids of round r with
     its label under those of round r-1 in the same scan, so convergence needs
@@ -221,12 +211,11 @@ def kmeans_until_converged(points: DataFrame, c: Centroids, max_rounds: int = 10
     pts = _persisted(points, x, y)
     try:
         prev, cur = None, c
-        for r in range(1, max_rounds + 1):
+        for r in count(1):
             res = lloyd_round(pts, cur, prev=prev, method=method, x=x, y=y)
-            if res.moved == 0:
+            if res.moved == 0 or r == max_rounds:
                 return res, r
             prev, cur = cur, res.centroids
-        return res, max_rounds
     finally:
         pts.unpersist()
 
@@ -239,6 +228,8 @@ def kmeans_trace(points: DataFrame, c: Centroids, rounds: int = 5, method: str =
     try:
         prev, cur = None, c
         for r in range(1, rounds + 1):
+            if not len(cur):
+                break
             res = lloyd_round(pts, cur, prev=prev, with_cost=True, method=method, x=x, y=y)
             old = {p: (a, b) for p, a, b in cur.rows()}
             shift = 0.0
@@ -265,6 +256,8 @@ def kmeans_many(points: DataFrame, sets: dict[str, Centroids], rounds: int = 5,
         cur = dict(sets)
         counts: dict[str, dict[int, int]] = {}
         for _ in range(rounds):
+            if not cur:
+                break
             lab = nearest_rows_per_set(pts, list(cur.values()), x=x, y=y)
             rows = (lab.groupBy("set_name", "pos")
                     .agg(F.sum(x).alias("sx"), F.sum(y).alias("sy"), F.count(F.lit(1)).alias("n"))
@@ -298,16 +291,17 @@ def initial_centres(points: DataFrame, k: int, seed: int = 7, x: str = "x", y: s
     return Centroids.from_rows([(i, a, b) for i, (a, b) in enumerate(centres)], "learned")
 
 
-def fit_kmeans(points: DataFrame, k: int = 25, max_rounds: int = 500, seed: int = 7,
+def fit_kmeans(points: DataFrame, k: int = 25, seed: int = 7,
                x: str = "x", y: str = "y") -> RoundResult:
     """Fit up to k centres with no given start and return a fixed point.
 
     k-means|| picks the start; Lloyd rounds then run until no point changes
     its centre, so every returned centre is exactly the mean of the points
-    nearest to it.
+    nearest to it. Centres that end without points are left out and the others
+    numbered from 0.
     """
     start = initial_centres(points, k, seed, x, y)
-    res, rounds = kmeans_until_converged(points, start, max_rounds, x=x, y=y)
-    if res.moved != 0:
-        raise RuntimeError(f"no fixed point within {max_rounds} rounds")
-    return res
+    res, _ = kmeans_until_converged(points, start, None, x=x, y=y)
+    rows = res.centroids.rows()
+    return replace(res, centroids=Centroids.from_rows([(k, a, b) for k, (_, a, b) in enumerate(rows)], "learned"),
+                   counts={k: res.counts[p] for k, (p, _, _) in enumerate(rows)})

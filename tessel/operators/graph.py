@@ -28,14 +28,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tessel.operators.skew import split_join
 from tessel.session import remove_own_folder, scratch_path, spread
 
-# Seeds are picked from the first lines of the file by a top-L scan; if the
-# first L lines name fewer than n distinct vertices, L grows up to this bound
-# before falling back to a full aggregate.
-_SEED_SCAN_LIMIT = 1 << 16
-
 
 def edge_entries(adj: DataFrame) -> DataFrame:
     """Every non-null list entry as ``src, dst`` (repeats kept)."""
@@ -78,28 +72,10 @@ def merge_vertex_lines(adj: DataFrame) -> DataFrame:
 
 def first_distinct_vertices(adj: DataFrame, n: int = 10,
                             order: Sequence[str] = ("line_no",)) -> list[int]:
-    """The first ``n`` distinct vertex ids met in ``order``.
-
-    Reads only the first lines by a distributed top-L; L grows while repeated
-    vertices hide new ones, and past a bound a full min-aggregate is used.
-    """
-    if n <= 0:
-        return []
-    rows_needed = n
-    while rows_needed <= _SEED_SCAN_LIMIT:
-        rows = adj.select("vertex_id", *order).orderBy(*order).limit(rows_needed).collect()
-        seen: list[int] = []
-        for r in rows:
-            v = r["vertex_id"]
-            if v not in seen:
-                seen.append(v)
-                if len(seen) == n:
-                    return seen
-        if len(rows) < rows_needed:
-            return seen
-        rows_needed *= 4
+    """The first ``n`` distinct vertex ids met in ``order``: each vertex's first
+    line, then the first ``n`` of those."""
     first = adj.groupBy("vertex_id").agg(F.min(F.struct(*order)).alias("o"))
-    return [r["vertex_id"] for r in first.orderBy("o").limit(n).collect()]
+    return [r["vertex_id"] for r in first.orderBy("o").limit(max(n, 0)).collect()]
 
 
 def seed_vertices(adj: DataFrame, seeds: Sequence[int]) -> DataFrame:
@@ -239,18 +215,16 @@ def depth_histogram(state: DataFrame) -> DataFrame:
 def edge_cut(state: DataFrame, adj: DataFrame) -> DataFrame:
     """Distinct edges counted per (source partition, target partition).
 
-    Vertices outside the state (undeclared and unreached) count as -1. Hub
-    targets, which receive a large share of all edges, are joined map-side.
+    Vertices outside the state (undeclared and unreached) count as -1. Edges
+    are counted per source partition and target before the second join, so a
+    hub reaches it as one row for each partition.
     """
     part = state.select("vertex_id", F.coalesce("seed", F.lit(-1).cast("bigint")).alias("p"))
-    e = distinct_edges(adj)
-    e = e.join(part.withColumnRenamed("vertex_id", "src").withColumnRenamed("p", "src_seed"),
-               "src", "left")
-    e = split_join(e, part.withColumnRenamed("vertex_id", "dst").withColumnRenamed("p", "dst_seed"),
-                   "dst", "left")
-    return (e.select(F.coalesce("src_seed", F.lit(-1).cast("bigint")).alias("src_seed"),
-                     F.coalesce("dst_seed", F.lit(-1).cast("bigint")).alias("dst_seed"))
-            .groupBy("src_seed", "dst_seed").agg(F.count(F.lit(1)).alias("edges")))
+    none = F.lit(-1).cast("bigint")
+    e = (distinct_edges(adj).join(part.select(F.col("vertex_id").alias("src"), F.col("p").alias("src_seed")), "src", "left")
+         .groupBy(F.coalesce("src_seed", none).alias("src_seed"), "dst").agg(F.count(F.lit(1)).alias("edges")))
+    return (e.join(part.select(F.col("vertex_id").alias("dst"), F.col("p").alias("dst_seed")), "dst", "left")
+            .groupBy("src_seed", F.coalesce("dst_seed", none).alias("dst_seed")).agg(F.sum("edges").alias("edges")))
 
 
 def degree_table(adj: DataFrame) -> DataFrame:
@@ -276,24 +250,27 @@ def top_hubs(adj: DataFrame, n: int = 20) -> DataFrame:
 
 
 def undeclared_neighbors(adj: DataFrame) -> DataFrame:
-    """List entries that no line declares, with referrers and entry counts."""
-    decl = declared_vertices(adj)
-    ent = edge_entries(adj).join(decl.withColumnRenamed("vertex_id", "dst"), "dst", "left_anti")
-    return (ent.groupBy(F.col("dst").alias("vertex_id"))
-            .agg(F.countDistinct("src").alias("referrers"), F.count(F.lit(1)).alias("entries")))
+    """List entries that no line declares, with referrers and entry counts.
+
+    Entries are counted per neighbour before the join, so a hub is one row.
+    """
+    named = (edge_list(adj).groupBy(F.col("dst").alias("vertex_id"))
+             .agg(F.count(F.lit(1)).alias("referrers"), F.sum("entries").alias("entries")))
+    return named.join(declared_vertices(adj), "vertex_id", "left_anti")
 
 
 def line_quality(adj: DataFrame) -> DataFrame:
     """One-row report on the adjacency lines."""
-    nn = F.filter("neighbors", lambda v: v.isNotNull())
+    # Without ANSI mode the size of a null list is -1, so null lists count as empty here.
+    listed = F.coalesce("neighbors", F.array().cast("array<bigint>"))
+    nn = F.filter(listed, lambda v: v.isNotNull())
     per_line = adj.select(
         "vertex_id",
         F.col("neighbors").isNull().cast("long").alias("null_list"),
-        (F.size("neighbors") == 0).cast("long").alias("empty_list"),
-        F.coalesce(F.size(F.filter("neighbors", lambda v: v.isNull())), F.lit(0)).alias("null_entries"),
-        F.coalesce(F.size(F.filter("neighbors", lambda v: v == F.col("vertex_id"))), F.lit(0))
-        .alias("self_loops"),
-        F.coalesce(F.size(nn) - F.size(F.array_distinct(nn)), F.lit(0)).alias("repeated"))
+        (F.col("neighbors").isNotNull() & (F.size(listed) == 0)).cast("long").alias("empty_list"),
+        F.size(F.filter(listed, lambda v: v.isNull())).alias("null_entries"),
+        F.size(F.filter(listed, lambda v: v == F.col("vertex_id"))).alias("self_loops"),
+        (F.size(nn) - F.size(F.array_distinct(nn))).alias("repeated"))
     base = per_line.agg(
         F.count(F.lit(1)).alias("lines"),
         F.countDistinct("vertex_id").alias("vertices"),
@@ -302,9 +279,7 @@ def line_quality(adj: DataFrame) -> DataFrame:
         F.sum("null_entries").cast("bigint").alias("null_entries"),
         F.sum("self_loops").cast("bigint").alias("self_loops"),
         F.sum("repeated").cast("bigint").alias("repeated_entries"))
-    decl = declared_vertices(adj)
-    und = (edge_entries(adj).join(decl.withColumnRenamed("vertex_id", "dst"), "dst", "left_anti")
-           .agg(F.count(F.lit(1)).alias("undeclared_entries")))
+    und = undeclared_neighbors(adj).agg(F.coalesce(F.sum("entries"), F.lit(0)).alias("undeclared_entries"))
     # Both sides are single-row aggregates; a constant key pairs them.
     one = F.lit(1).alias("_one")
     return base.select("*", one).join(und.select("*", one), "_one").select(

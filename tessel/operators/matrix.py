@@ -3,17 +3,14 @@
 The product joins M's column index with N's row index, multiplies, and sums
 per output cell. Catalyst plans it as one join followed by a partial sum in
 the same stage, so the shuffle after the join carries at most one row per
-cell per task. A dense inner index (many M entries in one column) is a skewed
-join key; adaptive execution splits the skewed partition and replicates the
-matching N rows.
+cell per task.
 
 Null handling follows SQL: a null join index never matches, a null value
 makes its product null, ``sum`` skips nulls (a cell with only null products
 is null), and a cell that sums to zero is kept.
 
-Joins on the inner index go through ``skew.split_join``: an index holding a
-large share of M's entries is joined map-side against a broadcast copy of
-N's matching row, so no single task receives that index's whole column.
+Joins on the inner index go through ``skew.balanced_join``: an index that
+yields a large share of all pairs is dealt out over several tasks.
 """
 
 from __future__ import annotations
@@ -21,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessel.operators.skew import split_join
+from tessel.operators.skew import balanced_join
 
 
 def split_matrices(entries: DataFrame, left: str = "M", right: str = "N") -> tuple[DataFrame, DataFrame]:
@@ -36,7 +33,7 @@ def join_inner_dimension(m: DataFrame, n: DataFrame) -> DataFrame:
     ``i, k, j, mv, nv``."""
     a = m.select(F.col("i"), F.col("j").alias("k"), F.col("v").alias("mv"))
     b = n.select(F.col("i").alias("k"), F.col("j"), F.col("v").alias("nv"))
-    return split_join(a, b, "k").select("i", "k", "j", "mv", "nv")
+    return balanced_join(a, b, "k").select("i", "k", "j", "mv", "nv")
 
 
 def partial_products(joined: DataFrame) -> DataFrame:
@@ -111,7 +108,7 @@ def multiply_output_size(m: DataFrame, n: DataFrame) -> DataFrame:
     """
     a = m.where(F.col("j").isNotNull()).select("i", F.col("j").alias("k")).distinct()
     b = n.where(F.col("i").isNotNull()).select(F.col("i").alias("k"), "j").distinct()
-    cells = split_join(a, b, "k").select("i", "j").distinct().agg(F.count(F.lit(1)).alias("cells"))
+    cells = balanced_join(a, b, "k").select("i", "j").distinct().agg(F.count(F.lit(1)).alias("cells"))
     one = F.lit(1).alias("_one")
     return (product_pairs(m, n).select("*", one).join(cells.select("*", one), "_one")
             .select("pairs", "cells"))
@@ -128,7 +125,7 @@ def approx_product_cells(m: DataFrame, n: DataFrame, lg_k: int = 14) -> DataFram
     sk = (n.where(F.col("i").isNotNull()).groupBy(F.col("i").alias("k"))
           .agg(F.hll_sketch_agg(F.coalesce(F.col("j"), F.lit(-(1 << 62))), lg_k).alias("sk")))
     a = m.where(F.col("j").isNotNull()).select(F.col("i"), F.col("j").alias("k")).distinct()
-    per_row = (split_join(a, sk, "k").groupBy("i")
+    per_row = (balanced_join(a, sk, "k").groupBy("i")
                .agg(F.hll_sketch_estimate(F.hll_union_agg("sk")).alias("c")))
     est = per_row.agg(F.coalesce(F.sum("c"), F.lit(0)).cast("bigint").alias("cells_est"))
     one = F.lit(1).alias("_one")

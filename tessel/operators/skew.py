@@ -1,63 +1,49 @@
-"""Joins that stay balanced when a few keys hold a large share of the rows.
-
-``split_join`` finds the hot keys of the large side with one partial
-aggregate (only keys above a share of the rows come back, so their number
-is bounded by ``1 / share``), joins the rows of those keys map-side against
-a broadcast copy of the small side's matching rows, and sends everything
-else through the normal shuffle join. The broadcast part is size-checked;
-if it is too big, the hot keys are left to adaptive skew-join splitting.
+"""Joins that stay balanced when a few keys yield a large share of the pairs.
+
+A key's work is the number of pairs it yields, rows on one side times rows on
+the other. Keys that yield more than a task's fair share get several salts:
+their rows on the larger side are dealt out over the salts, and those on the
+other side are repeated for each. All other keys have one salt, so every join
+has the same plan whatever its size. At most ``TASKS_PER_CORE`` keys per core
+can pass the fair share, which bounds the table of salts that is broadcast.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A key is hot when it holds more than this share of the large side's rows
-# per core of parallelism (see hot_keys).
-HOT_SHARE_PER_TASK = 4
-# At most this many hot keys are split off.
-MAX_HOT_KEYS = 1000
-# Largest number of small-side rows broadcast for the hot keys.
-MAX_BROADCAST_ROWS = 2_000_000
-# Keys with fewer rows than this never need splitting: one task handles them.
-MIN_HOT_ROWS = 1_000_000
-
-
-def hot_keys(df: DataFrame, key: str, min_rows: int = MIN_HOT_ROWS) -> list:
-    """Keys of ``df`` holding more than ``1 / (HOT_SHARE_PER_TASK * cores)``
-    of its rows, and at least ``min_rows`` rows."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    counts = (df.where(F.col(key).isNotNull()).groupBy(key)
-              .agg(F.count(F.lit(1)).alias("_n")).persist(StorageLevel.MEMORY_AND_DISK))
-    try:
-        total = counts.agg(F.sum("_n")).first()[0] or 0
-        threshold = max(min_rows, total // (HOT_SHARE_PER_TASK * cores))
-        rows = (counts.where(F.col("_n") > threshold).orderBy(F.desc("_n"))
-                .limit(MAX_HOT_KEYS).collect())
-    finally:
-        counts.unpersist()
-    return [r[key] for r in rows]
-
-
-def _not_in(col: Column, keys: list) -> Column:
-    return F.coalesce(~col.isin(keys), F.lit(True))
-
-
-def split_join(big: DataFrame, small: DataFrame, key: str, how: str = "inner",
-               hot: list | None = None, min_rows: int = MIN_HOT_ROWS) -> DataFrame:
-    """``big.join(small, key, how)`` with hot keys of ``big`` joined
-    map-side. ``how`` is ``inner`` or ``left``."""
+TASKS_PER_CORE = 4
+
+
+def key_salts(big: DataFrame, small: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """``key``, ``_left`` and ``_right``: into how many parts each side of a key
+    with more than a fair share of the pairs is dealt."""
+    shares = TASKS_PER_CORE * big.sparkSession.sparkContext.defaultParallelism
+    left = big.groupBy(key).agg(F.count(F.lit(1)).alias("_l"))
+    right = small.groupBy(key).agg(F.count(F.lit(1)).alias("_r"))
+    pairs = F.col("_l").cast("double") * F.coalesce("_r", F.lit(1))
+    counts = left.join(right, key, how).withColumn("_pairs", pairs)
+    share = counts.agg(F.sum("_pairs") / shares).scalar()
+    parts = F.ceil(F.col("_pairs") / F.col("_share"))
+    # An unmatched row of a left join must appear once, so its side is never repeated.
+    on_left = F.lit(how == "left") | (F.col("_l") >= F.coalesce("_r", F.lit(1)))
+    return (counts.withColumn("_share", share).where(F.col("_pairs") > F.col("_share"))
+            .select(key, F.when(on_left, parts).otherwise(1).alias("_left"), F.when(on_left, 1).otherwise(parts).alias("_right")))
+
+
+def balanced_join(big: DataFrame, small: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """``big.join(small, key, how)`` for ``how`` ``inner`` or ``left``, with the
+    pairs of hot keys spread over several tasks."""
     if how not in ("inner", "left"):
-        raise ValueError("split_join supports inner and left joins")
-    keys = hot_keys(big, key, min_rows) if hot is None else hot
-    if not keys:
-        return big.join(small, key, how)
-    is_hot = F.col(key).isin(keys)
-    small_hot = small.where(is_hot)
-    if small_hot.limit(MAX_BROADCAST_ROWS + 1).count() > MAX_BROADCAST_ROWS:
-        return big.join(small, key, how)
-    hot_part = big.where(is_hot).join(F.broadcast(small_hot), key, how)
-    cold_part = big.where(_not_in(F.col(key), keys)).join(small.where(_not_in(F.col(key), keys)), key, how)
-    return hot_part.unionByName(cold_part)
+        raise ValueError("balanced_join supports inner and left joins")
+    salts = F.broadcast(key_salts(big, small, key, how))
+
+    def dealt(rows: DataFrame, own: str, other: str, mine: str, theirs: str) -> DataFrame:
+        part = F.pmod(F.xxhash64(*rows.columns), F.coalesce(own, F.lit(1)))
+        copies = F.sequence(F.lit(0).cast("long"), F.coalesce(other, F.lit(1)) - 1)
+        return (rows.join(salts, key, "left").select(*rows.columns, part.alias(mine), F.explode(copies).alias(theirs)))
+
+    left = dealt(big, "_left", "_right", "_a", "_b")
+    right = dealt(small, "_right", "_left", "_b", "_a")
+    return left.join(right, [key, "_a", "_b"], how).drop("_a", "_b")

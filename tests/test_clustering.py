@@ -152,3 +152,26 @@ def test_labelling_adds_no_shuffle(spark):
     plan = K.assign_nearest(df, c)._jdf.queryExecution().executedPlan().toString()
     # The only exchange is the repartition made above.
     assert plan.count("Exchange") == 1
+
+
+def test_no_finite_point_leaves_no_centroid(spark):
+    points = spark.createDataFrame([(None, 1.0), (float("nan"), 2.0)], "x double, y double")
+    start = Centroids.from_rows([(0, 0.0, 0.0), (1, 5.0, 5.0)])
+    finite = K.finite_points(points)
+    assert not len(K.kmeans(finite, start, 3).centroids)
+    assert not len(K.kmeans_until_converged(finite, start)[0].centroids)
+    assert len(K.kmeans_trace(finite, start, 3)) == 1
+    assert K.kmeans_many(finite, {"a": start}, 3) == {}
+
+
+def test_second_nearest_differs_when_squares_overflow(spark):
+    points = spark.createDataFrame([(1e200, 0.0)], "x double, y double")
+    start = Centroids.from_rows([(0, 0.0, 0.0), (1, 5.0, 5.0)])
+    row = nearest_columns(points, [NearestSpec(start, pos2="pos2", dist2="dist2")]).first()
+    assert (row["pos"], row["pos2"]) == (0, 1)
+
+
+def test_every_distance_by_hand(spark):
+    points = spark.createDataFrame([(0.0, 0.0), (3.0, 4.0)], "x double, y double")
+    got = K.centroid_distances(points, Centroids.from_rows([(0, 0.0, 0.0), (4, 3.0, 0.0)]))
+    assert sorted((r.x, r.pos, r.dist) for r in got.collect()) == [(0.0, 0, 0.0), (0.0, 4, 3.0), (3.0, 0, 5.0), (3.0, 4, 4.0)]
