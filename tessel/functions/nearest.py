@@ -1,6 +1,6 @@
 """Nearest-centroid search.
 
-The search is map-only: every task gets the (small, size-checked) centroid
+The search is map-only: every task gets the (small) centroid
 list and labels its own rows, so no shuffle and no point-by-centroid join is
 ever planned. Two interchangeable forms exist:
 
@@ -19,6 +19,7 @@ lowest ``pos``.
 
 from __future__ import annotations
 
+import hashlib
 import sys
 from dataclasses import dataclass
 
@@ -27,14 +28,15 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
 # The batch kernels below run in Python workers. Shipping this module by value
 # with each task means executors need NumPy and PyArrow, but not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Largest rows x centroids matrix evaluated at once inside a task.
-_BLOCK_CELLS = 1 << 20
+# Largest rows x centroids matrix evaluated at once inside a task; half a
+# megabyte stays in a core's cache.
+_BLOCK_CELLS = 1 << 16
 # Centroids compared per chunk when k is large.
 _CHUNK = 4096
 
@@ -60,6 +62,10 @@ class Centroids:
     def __len__(self) -> int:
         return len(self.pos)
 
+    def digest(self) -> str:
+        """A hash of the ids and exact coordinates."""
+        return hashlib.sha256(self.pos.tobytes() + self.cx.tobytes() + self.cy.tobytes()).hexdigest()
+
     def rows(self) -> list[tuple[int, float, float]]:
         return [(int(p), float(a), float(b)) for p, a, b in zip(self.pos, self.cx, self.cy)]
 
@@ -192,10 +198,8 @@ def nearest_columns(df: DataFrame, specs: list[NearestSpec], x: str = "x", y: st
     names = list(df.columns)
     xi, yi = names.index(x), names.index(y)
     kmax = max(len(s.centroids) for s in specs)
-    arrow_schema = None
 
     def run(batches):
-        nonlocal arrow_schema
         for batch in batches:
             for block in _blocks(batch, kmax):
                 xs = block.column(xi).to_numpy(zero_copy_only=False).astype(np.float64, copy=False)
@@ -208,38 +212,86 @@ def nearest_columns(df: DataFrame, specs: list[NearestSpec], x: str = "x", y: st
     return df.mapInArrow(run, out_schema)
 
 
-def nearest_rows_per_set(df: DataFrame, sets: list[Centroids], set_col: str = "set_name",
-                         pos: str = "pos", d2: str | None = None, x: str = "x",
-                         y: str = "y") -> DataFrame:
-    """Label every row once per centroid list, emitting one row per list.
+def _coordinates(block: pa.RecordBatch):
+    return (c.to_numpy(zero_copy_only=False).astype(np.float64, copy=False) for c in block.columns)
+
+
+def cluster_partials(points: DataFrame, lists: list[tuple[Centroids, Centroids | None]],
+                     x: str = "x", y: str = "y") -> DataFrame:
+    """Sums over each task's points per centroid list and nearest centroid:
+    ``set_name, pos, sum_x, sum_y, n, moved, sse``.
 
-    Lets many centroid lists share one scan of the points: the output has
-    ``len(sets)`` rows per input row, tagged with the list's name.
+    All lists share one scan. Points are added up as they are labelled, so a
+    task returns at most one row per centroid, whatever it read. ``moved``
+    counts points with another label under the second list of a pair, if any;
+    ``sse`` adds up squared distances to the nearest centroid.
     """
-    for s in sets:
-        if len(s) == 0:
-            raise ValueError(f"empty centroid list {s.name!r}")
-    extra = [StructField(set_col, StringType(), False), StructField(pos, IntegerType(), False)]
-    if d2:
-        extra.append(StructField(d2, DoubleType(), False))
-    out_schema = StructType(df.schema.fields + extra)
-    names = list(df.columns)
-    xi, yi = names.index(x), names.index(y)
-    kmax = max(len(s) for s in sets)
+    schema = "set_name string, pos int, sum_x double, sum_y double, n bigint, moved bigint, sse double"
+    largest = max(len(c) for pair in lists for c in pair if c is not None)
 
     def run(batches):
+        totals = [np.zeros((5, len(c))) for c, _ in lists]
         for batch in batches:
-            for block in _blocks(batch, kmax):
-                xs = block.column(xi).to_numpy(zero_copy_only=False).astype(np.float64, copy=False)
-                ys = block.column(yi).to_numpy(zero_copy_only=False).astype(np.float64, copy=False)
-                for s in sets:
-                    spec = NearestSpec(s, pos="p", d2="q" if d2 else None)
-                    cols = list(block.columns)
-                    cols.append(pa.array([s.name] * block.num_rows, type=pa.string()))
-                    cols.extend(_kernel_columns(xs, ys, spec))
-                    yield pa.RecordBatch.from_arrays(cols, names=out_schema.fieldNames())
+            for block in _blocks(batch, largest):
+                xs, ys = _coordinates(block)
+                for (c, before), total in zip(lists, totals):
+                    i = _top(xs, ys, c, False)[0]
+                    dx, dy = xs - c.cx[i], ys - c.cy[i]
+                    moved = np.zeros(len(xs)) if before is None else (
+                        before.pos[_top(xs, ys, before, False)[0]] != c.pos[i])
+                    for row, values in zip(total, (xs, ys, np.ones(len(xs)), moved, dx * dx + dy * dy)):
+                        row += np.bincount(i, values, len(c))
+        for (c, _), total in zip(lists, totals):
+            hit = total[2] > 0
+            sx, sy, n, moved, sse = total[:, hit]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([c.name] * len(n), pa.string()), pa.array(c.pos[hit]), pa.array(sx), pa.array(sy),
+                 pa.array(n.astype(np.int64)), pa.array(moved.astype(np.int64)), pa.array(sse)],
+                names=["set_name", "pos", "sum_x", "sum_y", "n", "moved", "sse"])
+
+    return points.select(x, y).mapInArrow(run, schema)
 
-    return df.mapInArrow(run, out_schema)
+
+@dataclass(frozen=True)
+class ClusterSpread:
+    """Clusters around ``means`` of the points labelled by ``labels`` (same
+    ids): their sizes and mean squared distance from their mean."""
+
+    labels: Centroids
+    means: Centroids
+    n: np.ndarray
+    variance: np.ndarray
+
+
+def silhouette_partials(points: DataFrame, clusters: list[ClusterSpread],
+                        x: str = "x", y: str = "y") -> DataFrame:
+    """Per task and cluster list: ``set_name``, the sum of its points'
+    silhouettes and their number ``n``.
+
+    The mean squared distance from a point to a cluster is its squared distance
+    from the cluster's mean plus the cluster's variance, so no pair of points is
+    ever formed. Every list needs two clusters or more.
+    """
+    def run(batches):
+        totals = np.zeros((len(clusters), 2))
+        for batch in batches:
+            for t, s in zip(totals, clusters):
+                step = max(1, _BLOCK_CELLS // len(s.n))
+                for start in range(0, batch.num_rows, step):
+                    xs, ys = _coordinates(batch.slice(start, step))
+                    rows = np.arange(len(xs))
+                    i = _top(xs, ys, s.labels, False)[0]
+                    d = ((xs[:, None] - s.means.cx) ** 2 + (ys[:, None] - s.means.cy) ** 2) + s.variance
+                    a = d[rows, i] * s.n[i] / np.maximum(s.n[i] - 1, 1)
+                    d[rows, i] = np.inf
+                    b = d.min(axis=1)
+                    top = np.maximum(a, b)
+                    t += (np.where((s.n[i] > 1) & (top > 0), (b - a) / np.where(top > 0, top, 1), 0).sum(), len(xs))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([s.labels.name for s in clusters], pa.string()), pa.array(totals[:, 0]),
+             pa.array(totals[:, 1].astype(np.int64))], names=["set_name", "silhouettes", "n"])
+
+    return points.select(x, y).mapInArrow(run, "set_name string, silhouettes double, n bigint")
 
 
 def distance_expr(x: Column, y: Column, cx: float, cy: float) -> Column:

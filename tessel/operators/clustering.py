@@ -2,9 +2,8 @@
 
 Points are any DataFrame with double columns ``x`` and ``y``; other columns
 pass through. Centroid lists are small and live on the driver as
-``Centroids``; each Lloyd round ships them to the tasks, labels points
-map-side and aggregates ``(sum_x, sum_y, n)`` per centroid with partial
-aggregation, so a round shuffles only k rows per task. Only the k new
+``Centroids``; each Lloyd round ships them to the tasks, which label their
+points and add them up at once, so only k rows leave a task. Only the k new
 centroids come back to the driver.
 """
 
@@ -13,15 +12,18 @@ from __future__ import annotations
 from dataclasses import dataclass, replace
 from itertools import count
 
+import numpy as np
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessel.functions.nearest import (
-    Centroids, NearestSpec, nearest_columns, nearest_rows_per_set,
+    Centroids, ClusterSpread, NearestSpec, cluster_partials, nearest_columns, silhouette_partials,
 )
 from tessel.functions.parse import is_finite
-from tessel.session import spread
+
+
+_DAY_STATE = "day int, pos int, cx double, cy double, n bigint, total bigint, sum_x double, sum_y double"
 
 
 class BadCentroids(ValueError):
@@ -90,7 +92,7 @@ def assign_nearest(points: DataFrame, c: Centroids, pos: str = "pos", dist: str
                    d2: str | None = None, x: str = "x", y: str = "y",
                    method: str = "arrow") -> DataFrame:
     """Add the nearest centroid's id (and optionally distance) to each point."""
-    return nearest_columns(spread(points), [NearestSpec(c, pos=pos, dist=dist, d2=d2)], x, y, method)
+    return nearest_columns(points, [NearestSpec(c, pos=pos, dist=dist, d2=d2)], x, y, method)
 
 
 def cluster_means(assigned: DataFrame, by: tuple[str, ...] = (), pos: str = "pos",
@@ -115,9 +117,23 @@ def merge_cluster_sums(sums: DataFrame, by: tuple[str, ...] = (), pos: str = "po
                  F.sum("n").cast("bigint").alias("n")))
 
 
-def kmeans_step(points: DataFrame, c: Centroids, method: str = "arrow") -> DataFrame:
+def _total(column: str):
+    """The sum of a group's partial sums in ascending order, so that it doesn't
+    depend on which task finished first."""
+    return F.aggregate(F.array_sort(F.collect_list(column)), F.lit(0.0), lambda total, v: total + v)
+
+
+def _round_sums(points: DataFrame, lists: list[tuple[Centroids, Centroids | None]],
+                x: str = "x", y: str = "y") -> DataFrame:
+    return (cluster_partials(points, lists, x, y).groupBy("set_name", "pos")
+            .agg(_total("sum_x").alias("sum_x"), _total("sum_y").alias("sum_y"), F.sum("n").alias("n"),
+                 F.sum("moved").alias("moved"), _total("sse").alias("sse")))
+
+
+def kmeans_step(points: DataFrame, c: Centroids) -> DataFrame:
     """One Lloyd step: ``pos, cx, cy, n`` of every centroid that got points."""
-    return cluster_means(assign_nearest(points, c, method=method))
+    return _round_sums(points, [(c, None)]).select(
+        "pos", (F.col("sum_x") / F.col("n")).alias("cx"), (F.col("sum_y") / F.col("n")).alias("cy"), "n")
 
 
 @dataclass
@@ -132,11 +148,11 @@ class RoundResult:
 
 
 def _persisted(points: DataFrame, x: str, y: str) -> DataFrame:
-    return spread(points.select(x, y)).persist(StorageLevel.MEMORY_AND_DISK)
+    # Every round scans these rows again, so they are first dealt into even parts.
+    return points.select(x, y).hint("rebalance").persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def lloyd_round(points: DataFrame, c: Centroids, prev: Centroids | None = None,
-                with_cost: bool = False, method: str = "arrow",
                 x: str = "x", y: str = "y") -> RoundResult:
     """Run one round and collect its k result rows.
 
@@ -146,22 +162,14 @@ def lloyd_round(points: DataFrame, c: Centroids, prev: Centroids | None = None,
     """
     if not len(c):
         return RoundResult(c, {}, 0, 0.0)
-    specs = [NearestSpec(c, pos="pos", d2="d2" if with_cost else None)]
-    if prev is not None:
-        specs.append(NearestSpec(prev, pos="prev_pos"))
-    lab = nearest_columns(points.select(x, y), specs, x, y, method)
-    aggs = [F.sum(x).alias("sum_x"), F.sum(y).alias("sum_y"), F.count(F.lit(1)).alias("n")]
-    if prev is not None:
-        aggs.append(F.sum((F.col("pos") != F.col("prev_pos")).cast("long")).alias("moved"))
-    if with_cost:
-        aggs.append(F.sum("d2").alias("sse"))
-    rows = lab.groupBy("pos").agg(*aggs).collect()
-    new = Centroids.from_rows([(r["pos"], r["sum_x"] / r["n"], r["sum_y"] / r["n"]) for r in rows],
-                              c.name)
-    counts = {int(r["pos"]): int(r["n"]) for r in rows}
-    moved = sum(int(r["moved"]) for r in rows) if prev is not None else None
-    sse = sum(float(r["sse"]) for r in rows) if with_cost else None
-    return RoundResult(new, counts, moved, sse, len(c))
+    rows = _round_sums(points, [(c, prev)], x, y).collect()
+    moved = None if prev is None else sum(r["moved"] for r in rows)
+    return _result(c, rows, moved)
+
+
+def _result(c: Centroids, rows, moved: int | None = None) -> RoundResult:
+    new = Centroids.from_rows([(r["pos"], r["sum_x"] / r["n"], r["sum_y"] / r["n"]) for r in rows], c.name)
+    return RoundResult(new, {r["pos"]: r["n"] for r in rows}, moved, sum(r["sse"] for r in rows), len(c))
 
 
 def result_frame(spark: SparkSession, res: RoundResult) -> DataFrame:
@@ -170,13 +178,14 @@ def result_frame(spark: SparkSession, res: RoundResult) -> DataFrame:
     return spark.createDataFrame(rows, "pos int, cx double, cy double, n bigint")
 
 
-def kmeans(points: DataFrame, c: Centroids, rounds: int = 5, method: str = "arrow",
+def kmeans(points: DataFrame, c: Centroids, rounds: int = 5,
            x: str = "x", y: str = "y", store=None) -> RoundResult:
     """A fixed number of Lloyd rounds from the given centroids.
 
     Points are persisted once and every round rescans them. With a
     ``store`` (see ``tessel.sources.snapshots.RoundStore``) each round's
-    centroids are saved, and a rerun resumes after the last saved round.
+    centroids are saved, and a rerun from the same centroids resumes after the
+    last saved round.
     """
     if rounds < 1:
         raise ValueError("rounds must be at least 1")
@@ -184,12 +193,13 @@ def kmeans(points: DataFrame, c: Centroids, rounds: int = 5, method: str = "arro
     try:
         start, res = 0, None
         if store is not None:
-            last = store.last_round()
+            store.bind(f"k-means from {c.digest()}")
+            last = store.last_round(rounds)
             if last is not None:
                 start, res = last, store.load_centroids(last, c.name)
         cur = res.centroids if res is not None else c
         for r in range(start + 1, rounds + 1):
-            res = lloyd_round(pts, cur, method=method, x=x, y=y)
+            res = lloyd_round(pts, cur, x=x, y=y)
             if store is not None:
                 store.save_centroids(r, res)
             cur = res.centroids
@@ -199,7 +209,7 @@ def kmeans(points: DataFrame, c: Centroids, rounds: int = 5, method: str = "arro
 
 
 def kmeans_until_converged(points: DataFrame, c: Centroids, max_rounds: int | None = 100,
-                           method: str = "arrow", x: str = "x", y: str = "y"
+                           x: str = "x", y: str = "y"
                            ) -> tuple[RoundResult, int]:
     """Lloyd rounds until a round moves no point, or ``max_rounds`` ran (None:
     no limit).
@@ -212,7 +222,7 @@ def kmeans_until_converged(points: DataFrame, c: Centroids, max_rounds: int | No
     try:
         prev, cur = None, c
         for r in count(1):
-            res = lloyd_round(pts, cur, prev=prev, method=method, x=x, y=y)
+            res = lloyd_round(pts, cur, prev=prev, x=x, y=y)
             if res.moved == 0 or r == max_rounds:
                 return res, r
             prev, cur = cur, res.centroids
@@ -220,7 +230,7 @@ def kmeans_until_converged(points: DataFrame, c: Centroids, max_rounds: int | No
         pts.unpersist()
 
 
-def kmeans_trace(points: DataFrame, c: Centroids, rounds: int = 5, method: str = "arrow",
+def kmeans_trace(points: DataFrame, c: Centroids, rounds: int = 5,
                  x: str = "x", y: str = "y") -> list[dict]:
     """Per-round diagnostics: k_in, k_out, moved, sse and largest shift."""
     pts = _persisted(points, x, y)
@@ -230,7 +240,7 @@ def kmeans_trace(points: DataFrame, c: Centroids, rounds: int = 5, method: str =
         for r in range(1, rounds + 1):
             if not len(cur):
                 break
-            res = lloyd_round(pts, cur, prev=prev, with_cost=True, method=method, x=x, y=y)
+            res = lloyd_round(pts, cur, prev=prev, x=x, y=y)
             old = {p: (a, b) for p, a, b in cur.rows()}
             shift = 0.0
             for p, a, b in res.centroids.rows():
@@ -254,30 +264,119 @@ def kmeans_many(points: DataFrame, sets: dict[str, Centroids], rounds: int = 5,
     pts = _persisted(points, x, y)
     try:
         cur = dict(sets)
-        counts: dict[str, dict[int, int]] = {}
+        results: dict[str, RoundResult] = {}
         for _ in range(rounds):
             if not cur:
                 break
-            lab = nearest_rows_per_set(pts, list(cur.values()), x=x, y=y)
-            rows = (lab.groupBy("set_name", "pos")
-                    .agg(F.sum(x).alias("sx"), F.sum(y).alias("sy"), F.count(F.lit(1)).alias("n"))
-                    .collect())
-            nxt: dict[str, list] = {n: [] for n in cur}
-            counts = {n: {} for n in cur}
-            for r in rows:
-                nxt[r["set_name"]].append((r["pos"], r["sx"] / r["n"], r["sy"] / r["n"]))
-                counts[r["set_name"]][int(r["pos"])] = int(r["n"])
-            cur = {n: Centroids.from_rows(v, n) for n, v in nxt.items() if v}
-        return {n: RoundResult(cur[n], counts[n], k_in=len(sets[n])) for n in cur}
+            rows: dict[str, list] = {n: [] for n in cur}
+            for r in _round_sums(pts, [(cs, None) for cs in cur.values()]).collect():
+                rows[r["set_name"]].append(r)
+            results = {n: _result(sets[n], found) for n, found in rows.items() if found}
+            cur = {n: r.centroids for n, r in results.items()}
+        return results
     finally:
         pts.unpersist()
 
 
 def sse_many(points: DataFrame, sets: dict[str, Centroids], x: str = "x", y: str = "y") -> dict[str, float]:
     """Sum of squared nearest-centroid distances for each list, in one scan."""
-    lab = nearest_rows_per_set(points.select(x, y), list(sets.values()), d2="d2", x=x, y=y)
-    return {r["set_name"]: float(r["sse"])
-            for r in lab.groupBy("set_name").agg(F.sum("d2").alias("sse")).collect()}
+    if not sets:
+        return {}
+    sums = _round_sums(points, [(c, None) for c in sets.values()], x, y)
+    return {r["set_name"]: r["sse"] for r in sums.groupBy("set_name").agg(F.sum("sse").alias("sse")).collect()}
+
+
+def silhouettes(points: DataFrame, sets: dict[str, Centroids], x: str = "x", y: str = "y"
+                ) -> dict[str, tuple[int, float | None]]:
+    """Clusters with points and mean silhouette (squared distances) for each
+    list; no silhouette for a single cluster."""
+    if not sets:
+        return {}
+    rows: dict[str, list] = {n: [] for n in sets}
+    for r in _round_sums(points, [(c, None) for c in sets.values()], x, y).collect():
+        rows[r["set_name"]].append(r)
+    found = {n: (len(v), None) for n, v in rows.items()}
+    clusters = []
+    for name, group in rows.items():
+        if len(group) < 2:
+            continue
+        group.sort(key=lambda r: r["pos"])
+        at = {p: (a, b) for p, a, b in sets[name].rows()}
+        labels = Centroids.from_rows([(r["pos"], *at[r["pos"]]) for r in group], name)
+        means = _result(labels, group).centroids
+        n = np.array([r["n"] for r in group], dtype=np.float64)
+        shift = (means.cx - labels.cx) ** 2 + (means.cy - labels.cy) ** 2
+        variance = np.maximum(np.array([r["sse"] for r in group]) / n - shift, 0)
+        clusters.append(ClusterSpread(labels, means, n, variance))
+    if clusters:
+        sums = silhouette_partials(points, clusters, x, y).groupBy("set_name")
+        for r in sums.agg((F.sum("silhouettes") / F.sum("n")).alias("mean")).collect():
+            found[r["set_name"]] = (found[r["set_name"]][0], r["mean"])
+    return found
+
+
+def kmeans_history(points: DataFrame, c: Centroids, x: str = "x", y: str = "y"
+                   ) -> list[tuple[int, int | None, int | None]]:
+    """``round, moved, repeats`` of a run followed to its end.
+
+    It ends with a round that moves no point, or with one that leaves the very
+    centroids an earlier round left (``repeats``): from there it would cycle.
+    """
+    pts = _persisted(points, x, y)
+    history: list[tuple[int, int | None, int | None]] = []
+    left: dict[str, int] = {}
+    try:
+        prev, cur = None, c
+        for r in count(1):
+            res = lloyd_round(pts, cur, prev=prev, x=x, y=y)
+            if not res.counts:
+                return history
+            repeats = left.get(res.centroids.digest()) if res.moved != 0 else None
+            history.append((r, res.moved, repeats))
+            if res.moved == 0 or repeats:
+                return history
+            if prev is not None:
+                left[cur.digest()] = r - 1
+            prev, cur = cur, res.centroids
+    finally:
+        pts.unpersist()
+
+
+def daily_update(points: DataFrame, c: Centroids, store, loaded_at: str = "loaded_at",
+                 x: str = "x", y: str = "y") -> DataFrame:
+    """Centroids kept current from one UTC load date to the next: ``day, pos, cx,
+    cy, n, total``.
+
+    A date's points go to the nearest centroid as the date before left it; each
+    centroid is then the mean of all points it was ever given. The state after
+    each date is saved in ``store``; a rerun starts after the last saved date and
+    reads only later points.
+    """
+    micros = 86_400_000_000
+    store.bind(f"daily k-means from {c.digest()}")
+    last = store.last_round()
+    state = {p: (a, b, 0.0, 0.0, 0) for p, a, b in c.rows()}
+    if last is not None:
+        state = {r["pos"]: (r["cx"], r["cy"], r["sum_x"], r["sum_y"], r["total"]) for r in store.load(last).collect()}
+        points = points.where(F.col(loaded_at) >= F.timestamp_micros(F.lit((last + 1) * micros)))
+    number = F.floor(F.unix_micros(F.col(loaded_at)) / F.lit(micros)).cast("int")
+    for day in sorted(r[0] for r in points.select(number).distinct().collect()):
+        of_day = points.where((F.col(loaded_at) >= F.timestamp_micros(F.lit(day * micros)))
+                              & (F.col(loaded_at) < F.timestamp_micros(F.lit((day + 1) * micros))))
+        now = Centroids.from_rows([(p, v[0], v[1]) for p, v in state.items()], c.name)
+        new = {r["pos"]: r for r in _round_sums(of_day, [(now, None)], x, y).collect()}
+        rows = []
+        for p, (cx, cy, sx, sy, total) in state.items():
+            n = 0
+            if p in new:
+                n = new[p]["n"]
+                sx, sy, total = sx + new[p]["sum_x"], sy + new[p]["sum_y"], total + n
+                cx, cy = sx / total, sy / total
+            state[p] = (cx, cy, sx, sy, total)
+            rows.append((day, p, cx, cy, n, total, sx, sy))
+        store.save(day, store.spark.createDataFrame(rows, _DAY_STATE).coalesce(1))
+    return store.read_all(_DAY_STATE).select(
+        F.date_from_unix_date("day").alias("day"), "pos", "cx", "cy", "n", "total")
 
 
 def initial_centres(points: DataFrame, k: int, seed: int = 7, x: str = "x", y: str = "y") -> Centroids:

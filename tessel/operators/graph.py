@@ -7,28 +7,31 @@ round shuffles only the frontier's offers.
 
 Vertex state is ``vertex_id, seed, depth``: a vertex's depth is its shortest
 directed hop distance from any seed, and its seed the lowest seed id at that
-distance; both are null while it is unreached. The state holds every
-declared vertex plus every vertex reached so far. Round r joins the vertices
-at depth r-1 (the frontier) with their out-edges, keeps the lowest offered
-seed per target, and fills in only targets that are still unreached. The
+distance; both are null while it is unreached. Round r joins the vertices
+first reached in round r-1 (the frontier) with their out-edges, keeps the
+lowest offered seed per target, and drops targets reached before. The
 lowest seed of a frontier vertex is by induction the lowest seed at its
 distance, so the minimum over offers is exact.
 
-Each round's state is cut from its lineage by writing it as Parquet to the
-shared checkpoint folder (or to a ``RoundStore`` that a rerun resumes from)
-and reading it back.
+Each round writes only the vertices it reached, as Parquet in the shared
+checkpoint folder, so a round costs what its frontier costs. Declared vertices
+that no round reached join the state once, at the end. With a ``RoundStore``,
+each round saves the whole vertex state instead, and a rerun resumes from it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import count
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tessel.session import remove_own_folder, scratch_path, spread
+from tessel.session import scratch_path
+
+_STATE = "vertex_id bigint, seed bigint, depth int"
 
 
 def edge_entries(adj: DataFrame) -> DataFrame:
@@ -89,7 +92,7 @@ def seed_vertices(adj: DataFrame, seeds: Sequence[int]) -> DataFrame:
 
 def prepared_edges(adj: DataFrame) -> DataFrame:
     """Distinct edges, hash-partitioned by ``src`` and persisted for reuse."""
-    return distinct_edges(spread(adj)).repartition("src").persist(StorageLevel.MEMORY_AND_DISK)
+    return distinct_edges(adj).repartition("src").persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def neighbor_messages(state: DataFrame, edges: DataFrame) -> DataFrame:
@@ -134,38 +137,117 @@ def bfs_round(state: DataFrame, edges: DataFrame, r: int) -> DataFrame:
         F.coalesce(F.col("depth"), F.when(F.col("offer").isNotNull(), F.lit(r))).alias("depth"))
 
 
+def reached_vertices(adj: DataFrame, edges: DataFrame, seeds: Sequence[int],
+                     rounds: int | None = None) -> DataFrame:
+    """``vertex_id, seed, depth`` of every vertex within ``rounds`` directed
+    hops of a seed (None: any number), each written in the round it was reached.
+
+    The search ends early once a round reaches nothing new.
+    """
+    spark = adj.sparkSession
+    base = scratch_path(spark, "bfs-frontiers")
+    written: list[str] = []
+
+    def write(found: DataFrame) -> DataFrame:
+        written.append(f"{base}/depth-{len(written):05d}")
+        found.write.mode("errorifexists").parquet(written[-1])
+        return spark.read.schema(_STATE).parquet(written[-1])
+
+    frontier = write(seed_vertices(adj, seeds).where(F.col("seed").isNotNull()))
+    while (rounds is None or len(written) <= rounds) and not frontier.isEmpty():
+        known = spark.read.schema(_STATE).parquet(*written).select("vertex_id")
+        offers = (frontier.select(F.col("vertex_id").alias("src"), "seed").join(edges, "src")
+                  .groupBy(F.col("dst").alias("vertex_id")).agg(F.min("seed").alias("seed")))
+        frontier = write(offers.join(known, "vertex_id", "left_anti")
+                         .withColumn("depth", F.lit(len(written))))
+    return spark.read.schema(_STATE).parquet(*written)
+
+
 def bfs_partition(adj: DataFrame, seeds: Sequence[int], rounds: int | None = 8,
-                  store=None, on_round=None) -> DataFrame:
+                  store=None) -> DataFrame:
     """Nearest seed within ``rounds`` directed hops, with the hop count.
 
     ``rounds=None`` runs until no new vertex is reached. With a ``store``
     every round's state (round 0 is the seeded state) is written to its own
     folder and read back as the next round's input; a rerun resumes from the
-    last completed round. ``on_round(r, state)`` is called after each round.
+    last completed round.
     """
     edges = prepared_edges(adj)
-    scratch = None if store is not None else scratch_path(adj.sparkSession, "bfs-state")
     try:
-        start = None
         if store is not None:
-            start = store.last_round()
-        if start is None:
-            state = seed_vertices(adj, seeds)
-            start = 0
-            state = _cut(state, store, 0, scratch)
-        else:
-            state = store.load(start)
-        if on_round:
-            on_round(0, state)
-        r = start
-        while rounds is None or r < rounds:
-            r += 1
-            state = _cut(bfs_round(state, edges, r), store, r, scratch)
-            if on_round:
-                on_round(r, state)
-            if rounds is None and state.where(F.col("depth") == r).isEmpty():
-                break
-        return state
+            return _snapshot_rounds(adj, edges, seeds, rounds, store)
+        reached = reached_vertices(adj, edges, seeds, rounds)
+    finally:
+        edges.unpersist()
+    # Written once, as callers read the state several times.
+    path = scratch_path(adj.sparkSession, "bfs-state")
+    (declared_vertices(adj).join(reached, "vertex_id", "full_outer").select("vertex_id", "seed", "depth")
+     .write.mode("errorifexists").parquet(path))
+    return adj.sparkSession.read.schema(_STATE).parquet(path)
+
+
+def _snapshot_rounds(adj: DataFrame, edges: DataFrame, seeds: Sequence[int], rounds: int | None,
+                     store) -> DataFrame:
+    store.bind(f"bfs from {sorted(seeds)}")
+    r = store.last_round(rounds)
+    if r is None:
+        r = 0
+        state = store.save(r, seed_vertices(adj, seeds))
+    else:
+        state = store.load(r)
+    while rounds is None or r < rounds:
+        r += 1
+        state = store.save(r, bfs_round(state, edges, r))
+        if rounds is None and state.where(F.col("depth") == r).isEmpty():
+            break
+    return state
+
+
+def frontier_sizes(adj: DataFrame, seeds: Sequence[int]) -> DataFrame:
+    """Per round and seed of a search to its end: ``vertices`` newly reached and
+    the ``edges`` leaving them, which the next round follows."""
+    edges = prepared_edges(adj)
+    try:
+        reached = reached_vertices(adj, edges, seeds)
+    finally:
+        edges.unpersist()
+    out = distinct_edges(adj).groupBy(F.col("src").alias("vertex_id")).agg(F.count(F.lit(1)).alias("out"))
+    return (reached.join(out, "vertex_id", "left").groupBy(F.col("depth").alias("round"), "seed")
+            .agg(F.count(F.lit(1)).alias("vertices"), F.coalesce(F.sum("out"), F.lit(0)).alias("edges")))
+
+
+def pagerank(adj: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
+    """``vertex_id, rank`` over declared and named vertices; ranks sum to 1.
+
+    Vertices without out-edges pass their rank on to all vertices alike. Every
+    rank is within ``tolerance`` (relative) of the exact one: the exact rank is
+    the sum of what the base share ``(1 - damping) / V`` yields over all further
+    rounds, so once no rank moves by more than ``tolerance`` times that share,
+    later rounds can't add more than ``tolerance`` times the rank.
+    """
+    spark = adj.sparkSession
+    base = scratch_path(spark, "pagerank")
+    edges = prepared_edges(adj)
+    try:
+        degrees = degree_table(adj).select("vertex_id", F.col("out_degree").alias("out"))
+        degrees.write.mode("errorifexists").parquet(f"{base}/vertices")
+        vertices = spark.read.parquet(f"{base}/vertices")
+        total = vertices.count()
+        if not total:
+            return vertices.select("vertex_id", F.lit(None).cast("double").alias("rank"))
+        share = (1 - damping) / total
+        ranks = vertices.withColumn("rank", F.lit(1.0 / total))
+        for r in count(1):
+            stuck = ranks.where(F.col("out") == 0).agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
+            received = (ranks.where(F.col("out") > 0).select(F.col("vertex_id").alias("src"), (F.col("rank") / F.col("out")).alias("part"))
+                        .join(edges, "src").groupBy(F.col("dst").alias("vertex_id")).agg(F.sum("part").alias("got")))
+            new = share + damping * (F.coalesce("got", F.lit(0.0)) + stuck / total)
+            (ranks.join(received, "vertex_id", "left")
+             .select("vertex_id", "out", new.alias("rank"), F.abs(new - F.col("rank")).alias("moved"))
+             .write.mode("errorifexists").parquet(f"{base}/round-{r:05d}"))
+            ranks = spark.read.parquet(f"{base}/round-{r:05d}")
+            if ranks.agg(F.max("moved")).first()[0] <= tolerance * share:
+                return ranks.select("vertex_id", "rank")
     finally:
         edges.unpersist()
 
@@ -182,24 +264,6 @@ def propagate_labels(adj: DataFrame, seeds: Sequence[int], rounds: int = 6) -> D
     return bfs_partition(adj, seeds, rounds).select("vertex_id", "seed")
 
 
-def _cut(state: DataFrame, store, r: int, scratch: str | None) -> DataFrame:
-    """Write round ``r``'s state and continue from the written copy.
-
-    Without a store, the state goes to a Parquet folder of this run under the
-    checkpoint root: one job per round, where a reliable RDD checkpoint would
-    compute the round and then recompute its last stage to write it. The
-    previous round's folder, made by this run and no longer read, is removed.
-    """
-    if store is not None:
-        return store.save(r, state)
-    spark = state.sparkSession
-    path = f"{scratch}/round-{r:05d}"
-    state.write.mode("errorifexists").parquet(path)
-    if r > 0:
-        remove_own_folder(spark, f"{scratch}/round-{r - 1:05d}")
-    return spark.read.parquet(path)
-
-
 def partition_sizes(state: DataFrame) -> DataFrame:
     """Vertices per seed; unreached vertices are counted under -1."""
     return (state.groupBy(F.coalesce("seed", F.lit(-1).cast("bigint")).alias("seed"))

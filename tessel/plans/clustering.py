@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tessel.functions.nearest import NearestSpec, nearest_columns
 from tessel.operators import clustering as K
-from tessel.session import scratch_path, spread
+from tessel.session import scratch_path
 from tessel.sources.snapshots import RoundStore
 from tessel.sources.tables import load_table
 
@@ -30,7 +30,7 @@ def _points(spark: SparkSession, tables_dir: str) -> DataFrame:
 def centroid_distances(spark: SparkSession, tables_dir: str, set_name: str = DEFAULT_SET) -> DataFrame:
     """Distance from every point row to every centroid of the set."""
     c = _centroids(spark, tables_dir, set_name)
-    pts = spread(_points(spark, tables_dir).select("point_id", "x", "y"))
+    pts = _points(spark, tables_dir).select("point_id", "x", "y")
     return K.centroid_distances(pts, c).select("point_id", "x", "y", "pos", "dist")
 
 
@@ -128,7 +128,7 @@ def nearest_two_margin(spark: SparkSession, tables_dir: str, set_name: str = DEF
     c = _centroids(spark, tables_dir, set_name)
     pts = _points(spark, tables_dir).select("point_id", "x", "y")
     spec = NearestSpec(c, pos="pos1", dist="d1", pos2="pos2", dist2="d2")
-    return (nearest_columns(spread(pts), [spec])
+    return (nearest_columns(pts, [spec])
             .select("point_id", "pos1", "d1", "pos2", "d2",
                     (F.col("d2") - F.col("d1")).alias("margin")))
 
@@ -174,3 +174,31 @@ def kmeans_round_trace(spark: SparkSession, tables_dir: str, set_name: str = DEF
     return spark.createDataFrame(
         [(t["round"], t["k_in"], t["k_out"], t["moved"], t["sse"], t["max_shift"]) for t in trace],
         "round int, k_in int, k_out int, moved bigint, sse double, max_shift double")
+
+
+def kmeans_until_converged_trace(spark: SparkSession, tables_dir: str, set_name: str = DEFAULT_SET) -> DataFrame:
+    """Moved points per round of a run followed to its end, which tells slow
+    convergence from a cycle."""
+    c = _centroids(spark, tables_dir, set_name)
+    return spark.createDataFrame(K.kmeans_history(_points(spark, tables_dir), c),
+                                 "round int, moved bigint, repeats int")
+
+
+def kmeans_silhouette(spark: SparkSession, tables_dir: str, rounds: int = 5) -> DataFrame:
+    """Mean silhouette after ``rounds`` steps from every usable set, to choose
+    the number of clusters."""
+    sets = K.usable_sets(load_table(spark, tables_dir, "centroid_sets"))
+    pts = _points(spark, tables_dir).select("x", "y")
+    final = K.kmeans_many(pts, sets, rounds) if sets else {}
+    found = K.silhouettes(pts, {n: r.centroids for n, r in final.items()})
+    return spark.createDataFrame([(n, *found.get(n, (0, None))) for n in sets],
+                                 "set_name string, k int, silhouette double")
+
+
+def kmeans_daily_update(spark: SparkSession, tables_dir: str, store_dir: str | None = None,
+                        set_name: str = DEFAULT_SET) -> DataFrame:
+    """Centroids moved by each day's newly loaded points alone; a rerun with the
+    same ``store_dir`` goes on after the last saved day."""
+    c = _centroids(spark, tables_dir, set_name)
+    store = RoundStore(spark, store_dir or scratch_path(spark, "kmeans-days"))
+    return K.daily_update(_points(spark, tables_dir).select("x", "y", "loaded_at"), c, store)

@@ -121,6 +121,18 @@ def bfs_depth_histogram(spark: SparkSession, tables_dir: str, rounds: int = 8) -
     return G.depth_histogram(bfs_partition(spark, tables_dir, rounds))
 
 
+def bfs_frontier_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Newly reached vertices and their out-edges per round and seed, which is
+    the join work each round of the search brings."""
+    adj = _adj(spark, tables_dir)
+    return G.frontier_sizes(adj, _seeds(adj))
+
+
+def pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vertex ranked by the link weight that reaches it."""
+    return G.pagerank(_adj(spark, tables_dir))
+
+
 def partition_edge_cut(spark: SparkSession, tables_dir: str, rounds: int = 8) -> DataFrame:
     """Distinct edges within and between partitions."""
     adj = _adj(spark, tables_dir)

@@ -60,7 +60,8 @@ def _bad_reason(x: str = "x", y: str = "y"):
 
 
 def ingest_points(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
-                  max_files: int = 1, trigger=None, wait: bool = True) -> StreamingQuery:
+                  max_files: int = 1, trigger=None, wait: bool = True
+                  ) -> tuple[StreamingQuery, StreamingQuery]:
     """Quarantine bad rows (with a reason) and keep each point_id's first
     good arrival (earliest loaded_at; ties: lowest x, then y).
 
@@ -70,7 +71,7 @@ def ingest_points(spark: SparkSession, source: str, out_dir: str, checkpoint: st
     emits only the ids whose first arrival changed (in a load-ordered stream,
     only new ids), and these are appended once per batch id to
     ``out_dir/clean``. A batch costs work in proportion to its own rows, not to
-    the table.
+    the table. Returns both queries, that of the bad rows first.
     """
     stream = point_stream(spark, source, max_files)
     cols = stream.columns
@@ -78,7 +79,7 @@ def ingest_points(spark: SparkSession, source: str, out_dir: str, checkpoint: st
     bad_q = (tagged.where(F.col("reason").isNotNull()).writeStream.format("parquet")
              .option("path", f"{out_dir.rstrip('/')}/quarantine")
              .option("checkpointLocation", f"{checkpoint.rstrip('/')}/quarantine"))
-    _start(bad_q, trigger, wait)
+    bad_rows = _start(bad_q, trigger, wait)
 
     others = [c for c in cols if c not in ("point_id", "loaded_at", "x", "y")]
     key = F.struct("loaded_at", "x", "y", *others)
@@ -88,12 +89,12 @@ def ingest_points(spark: SparkSession, source: str, out_dir: str, checkpoint: st
     clean = _store(spark, out_dir, "clean")
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        if batch_id not in clean.completed():
+        if not clean.has(batch_id):
             clean.save(batch_id, batch.select(*cols))
 
     w = (best.writeStream.outputMode("update").foreachBatch(each)
          .option("checkpointLocation", f"{checkpoint.rstrip('/')}/clean"))
-    return _start(w, trigger, wait)
+    return bad_rows, _start(w, trigger, wait)
 
 
 def clean_points(spark: SparkSession, out_dir: str, schema) -> DataFrame:
@@ -134,11 +135,11 @@ def ingest_point_files(spark: SparkSession, source: str, out_dir: str, checkpoin
     bad = _store(spark, out_dir, "quarantine")
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        if batch_id in valid.completed():
+        if valid.has(batch_id):
             return
         parsed = parse_points(number_lines(batch)).cache()
         try:
-            if batch_id not in bad.completed():
+            if not bad.has(batch_id):
                 bad.save(batch_id, parsed.where(~F.col("ok")).select("file_name", "line_no"))
             valid.save(batch_id, parsed.where("ok").select("file_name", "line_no", "x", "y"))
         finally:
@@ -191,8 +192,8 @@ def running_cluster_sums(spark: SparkSession, source: str, c: Centroids, out_dir
     versions = _store(spark, out_dir, "versions")
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        if batch_id not in versions.completed():
-            versions.save(batch_id, batch.coalesce(1))
+        if not versions.has(batch_id):
+            versions.save(batch_id, batch)
 
     w = (sums.writeStream.outputMode("complete").foreachBatch(each)
          .option("checkpointLocation", checkpoint))
@@ -219,8 +220,8 @@ def hourly_counts(spark: SparkSession, source: str, c: Centroids, out_dir: str,
     ``lateness_seconds``).
 
     No watermark: a late row updates its window's counts (a correction)
-    instead of being dropped. Updated rows replace their keys in a new
-    version of the table after every batch.
+    instead of being dropped. Each batch appends the rows it changed; readers
+    take the latest row of a key.
     """
     stream = finite_points(point_stream(spark, source, max_files)).select(
         "x", "y", "observed_at", "loaded_at")
@@ -233,19 +234,11 @@ def hourly_counts(spark: SparkSession, source: str, c: Centroids, out_dir: str,
               .groupBy("window_start", "pos")
               .agg(F.sum((~F.col("is_late")).cast("long")).alias("on_time"),
                    F.sum(F.col("is_late").cast("long")).alias("late")))
-    versions = _store(spark, out_dir, "versions")
+    changes = _store(spark, out_dir, "changes")
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        if batch_id in versions.completed():
-            return
-        last = versions.last_round()
-        if last is None:
-            merged = batch
-        else:
-            prev = versions.load(last)
-            merged = prev.join(batch.select("window_start", "pos"), ["window_start", "pos"],
-                               "left_anti").unionByName(batch)
-        versions.save(batch_id, merged)
+        if not changes.has(batch_id):
+            changes.save(batch_id, batch.withColumn("batch", F.lit(batch_id).cast("bigint")))
 
     w = (counts.writeStream.outputMode("update").foreachBatch(each)
          .option("checkpointLocation", checkpoint))
@@ -253,9 +246,9 @@ def hourly_counts(spark: SparkSession, source: str, c: Centroids, out_dir: str,
 
 
 def current_hourly_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Latest hourly counts table."""
-    versions = _store(spark, out_dir, "versions")
-    last = versions.last_round()
-    if last is None:
-        return spark.createDataFrame([], "window_start timestamp, pos int, on_time bigint, late bigint")
-    return versions.load(last)
+    """Latest hourly counts: each key's row from the last batch that changed it."""
+    changes = _store(spark, out_dir, "changes").read_all(
+        "window_start timestamp, pos int, on_time bigint, late bigint, batch bigint")
+    return (changes.groupBy("window_start", "pos")
+            .agg(F.max_by(F.struct("on_time", "late"), "batch").alias("n"))
+            .select("window_start", "pos", "n.on_time", "n.late"))
