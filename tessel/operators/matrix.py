@@ -59,6 +59,25 @@ def combine_repeated_entries(entries: DataFrame) -> DataFrame:
             .agg(F.sum("v").alias("v"), F.count(F.lit(1)).alias("entries")))
 
 
+def column_similarities(entries: DataFrame) -> DataFrame:
+    """Cosine similarity of every two columns ``j1 < j2`` of a matrix that share
+    a row, and the number of rows they share.
+
+    Repeated coordinates are added up first; cells that come to zero and rows
+    with a null are left out.
+    """
+    cells = (entries.where(F.col("i").isNotNull() & F.col("j").isNotNull() & F.col("v").isNotNull())
+             .groupBy("matrix", "i", "j").agg(F.sum("v").alias("v")).where(F.col("v") != 0))
+    lengths = cells.groupBy("matrix", "j").agg(F.sqrt(F.sum(F.col("v") * F.col("v"))).alias("length"))
+    # Values are scaled to unit columns before the join, so a pair's products just add up.
+    unit = (cells.join(lengths, ["matrix", "j"])
+            .select(F.struct("matrix", "i").alias("row"), "j", (F.col("v") / F.col("length")).alias("u")))
+    pairs = balanced_join(unit.select("row", F.col("j").alias("j1"), F.col("u").alias("u1")),
+                          unit.select("row", F.col("j").alias("j2"), F.col("u").alias("u2")), "row")
+    return (pairs.where(F.col("j1") < F.col("j2")).groupBy(F.col("row.matrix").alias("matrix"), "j1", "j2")
+            .agg(F.count(F.lit(1)).alias("shared"), F.sum(F.col("u1") * F.col("u2")).alias("similarity")))
+
+
 def matrix_stats(entries: DataFrame) -> DataFrame:
     """Per-matrix counts of entries, nulls, zeros, coordinates and ranges."""
     both = F.col("i").isNotNull() & F.col("j").isNotNull()

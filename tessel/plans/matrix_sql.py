@@ -81,3 +81,18 @@ pairs AS (SELECT m.i AS i, n.j AS j FROM m JOIN n ON m.j = n.i)
 SELECT (SELECT count(*) FROM pairs) AS pairs,
        (SELECT count(*) FROM (SELECT DISTINCT i, j FROM pairs)) AS cells
 """
+
+COLUMN_SIMILARITIES_SQL = """
+WITH cells AS (
+  SELECT matrix, i, j, sum(v) AS v FROM matrix_entries
+  WHERE i IS NOT NULL AND j IS NOT NULL AND v IS NOT NULL
+  GROUP BY matrix, i, j HAVING sum(v) <> 0
+),
+lengths AS (SELECT matrix, j, sqrt(sum(v * v)) AS length FROM cells GROUP BY matrix, j)
+SELECT a.matrix, a.j AS j1, b.j AS j2, count(*) AS shared,
+       sum(a.v * b.v) / (any_value(p.length) * any_value(q.length)) AS similarity
+FROM cells a JOIN cells b ON a.matrix = b.matrix AND a.i = b.i AND a.j < b.j
+JOIN lengths p ON p.matrix = a.matrix AND p.j = a.j
+JOIN lengths q ON q.matrix = b.matrix AND q.j = b.j
+GROUP BY a.matrix, a.j, b.j
+"""

@@ -1,10 +1,12 @@
 """k-means operators against hand-computed cases and a NumPy brute force."""
 
+import datetime as dt
+
 import numpy as np
 import pytest
 
 import tessel.functions.nearest as N
-from tessel.functions.nearest import Centroids, NearestSpec, nearest_columns
+from tessel.functions.nearest import Centroids, NearestSpec, cluster_partials, nearest_columns
 from tessel.operators import clustering as K
 from tessel.sources.snapshots import RoundStore
 
@@ -175,3 +177,59 @@ def test_every_distance_by_hand(spark):
     points = spark.createDataFrame([(0.0, 0.0), (3.0, 4.0)], "x double, y double")
     got = K.centroid_distances(points, Centroids.from_rows([(0, 0.0, 0.0), (4, 3.0, 0.0)]))
     assert sorted((r.x, r.pos, r.dist) for r in got.collect()) == [(0.0, 0, 0.0), (0.0, 4, 3.0), (3.0, 0, 5.0), (3.0, 4, 4.0)]
+
+
+def test_tasks_return_one_row_per_centroid(spark):
+    c = Centroids.from_rows([(0, 0, 0), (1, 9, 9)])
+    df = pts(spark, [(i % 10, i % 10) for i in range(500)]).repartition(3)
+    rows = cluster_partials(df, [(c, None)]).collect()
+    assert len(rows) <= 6 and sum(r.n for r in rows) == 500
+
+
+def test_silhouette_matches_all_pairs(spark):
+    rng = np.random.default_rng(5)
+    xy = np.vstack([rng.normal(m, 1.5, (20, 2)) for m in (0, 5, 12)] + [[[90.0, 90.0]]])
+    c = Centroids.from_rows([(0, 0, 0), (2, 5, 5), (5, 12, 12), (7, 90, 90), (8, -500, 0)], "a")
+    one = Centroids.from_rows([(0, 0, 0)], "one")
+    got = K.silhouettes(pts(spark, xy.tolist()), {"a": c, "one": one})
+    label = np.array([np.argmin(np.hypot(c.cx - x, c.cy - y)) for x, y in xy])
+    d = ((xy[:, None] - xy) ** 2).sum(axis=2)
+    values = []
+    for i, own in enumerate(label):
+        same = (label == own) & (np.arange(len(xy)) != i)
+        if not same.any():
+            values.append(0.0)
+            continue
+        a = d[i, same].mean()
+        b = min(d[i, label == other].mean() for other in set(label) - {own})
+        values.append((b - a) / max(a, b))
+    assert got["a"][0] == 4 and abs(got["a"][1] - np.mean(values)) < 1e-9
+    assert got["one"] == (1, None)
+
+
+def test_history_ends_when_no_point_moves(spark):
+    df = pts(spark, [(0, 0), (1, 0), (4, 0), (10, 0), (11, 0)])
+    got = K.kmeans_history(df, Centroids.from_rows([(0, 0, 0), (1, 1, 0)]))
+    # The second centroid moves right; first 1 and then 4 change sides.
+    assert got == [(1, None, None), (2, 1, None), (3, 1, None), (4, 0, None)]
+    assert K.kmeans_history(df.limit(0), Centroids.from_rows([(0, 0, 0)])) == []
+
+
+def test_daily_update_goes_on_after_the_last_saved_day(spark, tmp_path):
+    day = [dt.datetime(2026, 3, d, 23, 59, tzinfo=dt.timezone.utc) for d in (1, 2, 4)]
+    rows = [(0.0, 0.0, day[0]), (2.0, 0.0, day[0]), (4.0, 0.0, day[1]), (9.0, 0.0, day[2])]
+    table = spark.createDataFrame(rows, "x double, y double, loaded_at timestamp")
+    c = Centroids.from_rows([(0, 0, 0), (1, 10, 0)])
+    store = RoundStore(spark, str(tmp_path / "days"))
+    K.daily_update(table.where("x < 9"), c, store)
+    got = sorted((r.day.day, r.pos, r.cx, r.n, r.total) for r in K.daily_update(table, c, store).collect())
+    assert got == [(1, 0, 1.0, 2, 2), (1, 1, 10.0, 0, 0), (2, 0, 2.0, 1, 3), (2, 1, 10.0, 0, 0),
+                   (4, 0, 2.0, 0, 3), (4, 1, 9.0, 1, 1)]
+
+
+def test_store_refuses_other_centroids(spark, tmp_path):
+    df = pts(spark, [(0, 0), (4, 0), (10, 0)])
+    store = RoundStore(spark, str(tmp_path / "rounds"))
+    K.kmeans(df, Centroids.from_rows([(0, 0, 0)]), 2, store=store)
+    with pytest.raises(ValueError, match="another run"):
+        K.kmeans(df, Centroids.from_rows([(0, 1, 0)]), 2, store=store)

@@ -3,6 +3,7 @@
 from collections import deque
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tessel.operators import graph as G
@@ -165,3 +166,34 @@ def test_bfs_ignores_partitioning(spark):
             assert state_of(G.bfs_partition(adj.repartition(parts + 3), seeds, 8)) == base
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
+
+
+def test_frontier_sizes_count_new_vertices_and_their_edges(spark):
+    # 3 is reached from 1 and 2 at once and counts for 1; 77 is declared nowhere.
+    lines = [(1, [3, 3, 1]), (2, [3, 77]), (3, [4, 1]), (4, None), (9, [4])]
+    got = {tuple(r) for r in G.frontier_sizes(adjacency(spark, lines), [1, 2]).collect()}
+    assert got == {(0, 1, 1, 2), (0, 2, 1, 2), (1, 1, 1, 2), (1, 2, 1, 0), (2, 1, 1, 0)}
+
+
+def test_pagerank_solves_the_rank_equations(spark):
+    lines = [(1, [2, 2, 3]), (2, [3]), (3, [1, 3]), (4, [3, 50]), (5, None), (1, [4, None])]
+    got = {r.vertex_id: r.rank for r in G.pagerank(adjacency(spark, lines)).collect()}
+    out = {1: {2, 3, 4}, 2: {3}, 3: {1, 3}, 4: {3, 50}}
+    ids = [1, 2, 3, 4, 5, 50]
+    system, n = np.eye(6), len(ids)
+    for c, u in enumerate(ids):
+        for r, v in enumerate(ids):
+            system[r, c] -= 0.85 * ((v in out[u]) / len(out[u]) if u in out else 1 / n)
+    want = np.linalg.solve(system, np.full(n, 0.15 / n))
+    assert sorted(got) == ids
+    assert np.allclose([got[v] for v in ids], want, rtol=1e-3, atol=0)
+
+
+def test_store_refuses_other_seeds_and_returns_the_round_asked_for(spark, tmp_path):
+    adj = adjacency(spark, [(1, [2]), (2, [3]), (3, [4]), (4, [])])
+    store = RoundStore(spark, str(tmp_path / "rounds"))
+    G.bfs_partition(adj, [1], 3, store=store)
+    assert state_of(G.bfs_partition(adj, [1], 1, store=store)) == brute_bfs(
+        [(1, [2]), (2, [3]), (3, [4]), (4, [])], [1], 1)
+    with pytest.raises(ValueError, match="another run"):
+        G.bfs_partition(adj, [2], 3, store=store)
