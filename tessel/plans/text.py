@@ -48,14 +48,19 @@ def read_points(spark: SparkSession, tables_dir: str, out_dir: str | None = None
     return split_and_write(parsed, out, ["file_name", "line_no", "x", "y"])
 
 
-def read_centroids(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Centroid files under ``centroids/`` in file order."""
-    return T.parse_centroid_lines(_lines(spark, tables_dir, "centroids/"))
+def read_centroids(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Centroid files under ``centroids/`` in file order. Files with an invalid
+    line can't serve as a centroid list; they are reported in ``out_dir/unusable``
+    (a new folder under the checkpoint root by default)."""
+    parsed = T.parse_centroid_lines(_lines(spark, tables_dir, "centroids/"))
+    out = out_dir or scratch_path(spark, "centroids-parsed")
+    T.centroid_file_problems(parsed).write.mode("errorifexists").parquet(f"{out.rstrip('/')}/unusable")
+    return parsed
 
 
 def unusable_centroid_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Centroid files that hold an invalid line."""
-    return T.centroid_file_problems(read_centroids(spark, tables_dir))
+    return T.centroid_file_problems(T.parse_centroid_lines(_lines(spark, tables_dir, "centroids/")))
 
 
 def read_adjacency(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -73,7 +78,7 @@ def read_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
              .where(F.col("file_name").startswith("matrix/M-")
                     | F.col("file_name").startswith("matrix/N-"))
              .select("file_name", "line_no", "line"))
-    return T.parse_matrix(lines)
+    return T.parse_matrix(lines, F.regexp_extract("file_name", "^matrix/([MN])-", 1))
 
 
 def write_centroids(spark: SparkSession, tables_dir: str, set_name: str = "grid_10x10",

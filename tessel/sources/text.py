@@ -14,7 +14,7 @@ failing the job or vanishing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -53,12 +53,15 @@ def number_lines(positioned: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("lines"), F.min("rid").alias("first_rid"))
     w = Window.partitionBy("file_name").orderBy("block").rowsBetween(
         Window.unboundedPreceding, -1)
-    offsets = splits.select("file_name", "block", "first_rid",
+    offsets = splits.select("file_name", "block", "first_rid", "lines",
                             F.coalesce(F.sum("lines").over(w), F.lit(0)).alias("offset"))
-    return (raw.join(offsets, ["file_name", "block"])
-            .select("file_name",
-                    (F.col("offset") + F.col("rid") - F.col("first_rid") + 1).alias("line_no"),
-                    "line"))
+    index = F.col("rid") - F.col("first_rid")
+    # The text is scanned once to count and once to number. Should the second scan
+    # be split in another way, the job fails rather than lose or misnumber lines.
+    line_no = (F.when((index >= 0) & (index < F.col("lines")), F.col("offset") + index + 1)
+               .otherwise(F.raise_error(F.lit("a text file was split differently when read again; run the job again"))))
+    return (raw.join(offsets, ["file_name", "block"], "left")
+            .select("file_name", line_no.alias("line_no"), "line"))
 
 
 def parse_points(lines: DataFrame) -> DataFrame:
@@ -108,7 +111,7 @@ def parse_adjacency(lines: DataFrame) -> DataFrame:
         ok.alias("ok"))
 
 
-def parse_matrix(lines: DataFrame, matrix: str | None = None) -> DataFrame:
+def parse_matrix(lines: DataFrame, matrix: str | Column | None = None) -> DataFrame:
     """Permissive ``i,j,v`` lines: ``file_name, line_no, matrix, i, j, v``.
 
     Fields are trimmed of all white space; a missing or unparsable field is

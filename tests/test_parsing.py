@@ -2,8 +2,12 @@
 
 import os
 
+import numpy as np
 from pyspark.sql import Row
+from pyspark.sql import functions as F
 
+from tessel.functions.format import double_text
+from tessel.plans import text
 from tessel.sources.text import parse_adjacency, parse_matrix, parse_points, read_lines
 
 
@@ -72,3 +76,31 @@ def test_read_lines_keeps_carriage_return(spark, tmp_path):
     assert [(r.line_no, r.line) for r in got] == [(1, "1,2\r"), (2, "3,4")]
     assert parse_points(read_lines(spark, p)).where("ok").count() == 2
     assert isinstance(got[0], Row)
+
+
+def digits(number):
+    return len(number.lower().split("e")[0].replace(".", "").strip("-0"))
+
+
+def test_doubles_are_written_with_the_fewest_digits(spark):
+    rng = np.random.default_rng(3)
+    values = [1e23, 2.0 ** -44, -2.82879384806159e17, 5.0, 0.001, 1e7, 9999999.999999998, 0.1 + 0.2, -0.0,
+              2e-3, 123456.78901234567]
+    values += (rng.standard_normal(3000) * 10.0 ** rng.integers(-12, 25, 3000)).tolist()
+    table = spark.createDataFrame([(v,) for v in values], "v double")
+    for v, line in table.select("v", double_text(F.col("v"))).collect():
+        assert float(line) == v and digits(line) == digits(repr(v)), (v, line)
+        assert ("E" in line) == (v != 0 and not 1e-3 <= abs(v) < 1e7) and "." in line
+    odd = spark.createDataFrame([(float("nan"),), (float("-inf"),), (None,)], "v double")
+    assert [r[0] for r in odd.select(double_text(F.col("v"))).collect()] == ["NaN", "-Infinity", None]
+
+
+def test_unusable_centroid_files_are_reported(spark, tmp_path):
+    # Made-up lines, one of them broken on purpose.
+    rows = [("centroids/a.csv", 1, "1,2"), ("centroids/b.csv", 1, "x,2"), ("matrix/M-a/b.csv", 1, "1,2,3")]
+    (spark.createDataFrame(rows, "file_name string, line_no bigint, line string")
+     .write.parquet(str(tmp_path / "raw_lines.parquet")))
+    assert text.read_centroids(spark, str(tmp_path), str(tmp_path / "out")).count() == 2
+    report = spark.read.parquet(str(tmp_path / "out" / "unusable"))
+    assert [r.file_name for r in report.collect()] == ["centroids/b.csv"]
+    assert [r.matrix for r in text.read_matrix(spark, str(tmp_path)).collect()] == ["M"]
