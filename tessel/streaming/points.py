@@ -1,7 +1,7 @@
 """Streaming point pipelines.
 
-Sources are Parquet or text file streams (a folder, a glob or a single
-file); new files become new micro-batches. Every job keeps its progress in a
+Sources are Parquet or text file streams (a folder or a glob pattern); new
+files become new micro-batches. Every job keeps its progress in a
 checkpoint folder, so a stopped job restarts where it left off:
 
 * outputs of ``foreachBatch`` go through a ``RoundStore`` keyed by the batch
