@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tessel.llm.common import stored
+from tessel.llm.common import file_order, stored
 from tessel.llm.decontaminate import drop_leaking_documents
 from tessel.llm.mix import mix_documents
 from tessel.llm.quality import keep_good_documents
@@ -42,8 +42,9 @@ def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def token_output(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write the mix as token ids; return each document's place in the store."""
-    return encode_documents(docs, default_tokenizer())
+    """Write the mix as token ids in its own shuffled order; return each
+    document's place in the store."""
+    return encode_documents(docs, default_tokenizer(), order=file_order(docs))
 
 
 STAGES = [

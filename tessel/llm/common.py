@@ -46,3 +46,9 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = scratch_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def file_order(df: DataFrame) -> list[Column]:
+    """Columns that sort ``df``, read from files, as its files hold the rows."""
+    place = df.metadataColumn("_metadata")
+    return [place["file_path"], place["row_index"]]

@@ -7,7 +7,8 @@ the bitmap leads from an id on one level to its place on the next, so any id
 can be read without decoding its neighbours, and small ids stay short.
 
 A store is a folder of Parquet rows without compression. Each row is a segment
-of whole documents, in ascending order of their ids.
+of whole documents. They stand in ascending order of their ids, or in an order
+of the caller's, so that a shuffled mix stays shuffled.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -138,11 +139,13 @@ def id_at(levels: list[dict[str, bytes]], position: int) -> int:
 
 
 def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int,
-                 key: str = "doc_id", text: str = "text", segment_tokens: int = SEGMENT_TOKENS) -> None:
+                 key: str = "doc_id", text: str = "text", segment_tokens: int = SEGMENT_TOKENS,
+                 order: list[Column] | None = None) -> None:
     """Encode every text, add ``end_id`` to each, and write the store ``path``.
 
-    Documents stand in ascending order of ``key``, null keys first, equal keys
-    by a hash of their text. Null and empty texts hold the end id alone.
+    Documents stand in ascending order of the columns ``order``; without them,
+    of ``key``, null keys first, equal keys by a hash of their text. Null and
+    empty texts hold the end id alone.
     """
     with open(tokenizer_file, encoding="utf-8") as f:
         spec = f.read()
@@ -172,9 +175,10 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int,
     level = pa.struct([("chunks", pa.binary()), ("more", pa.binary()), ("ranks", pa.binary())])
     schema = pa.schema([("part", pa.int32()), ("offset", pa.int64()), ("keys", pa.list_(pa.int64())),
                         ("lengths", pa.list_(pa.int64())), ("n_tokens", pa.int64()), ("levels", pa.list_(level))])
-    order = ["key", "tie"]
-    (docs.select(column(key).cast("long").alias("key"), column(text).alias("text"), F.xxhash64(column(text)).alias("tie"))
-     .repartitionByRange(*order).sortWithinPartitions(*order).select("key", "text")
+    places = order or [column(key).cast("long"), F.xxhash64(column(text))]
+    names = [f"place_{k}" for k in range(len(places))]
+    (docs.select(column(key).cast("long").alias("key"), column(text).alias("text"), *[p.alias(n) for p, n in zip(places, names)])
+     .repartitionByRange(*names).sortWithinPartitions(*names).select("key", "text")
      .mapInArrow(segments, SEGMENT).write.option("compression", "none").parquet(path))
 
 
@@ -219,11 +223,13 @@ def stored_documents(spark: SparkSession, path: str) -> DataFrame:
         read, "key long, start long, n_tokens long, ids_crc32 long")
 
 
-def encode_documents(docs: DataFrame, tokenizer_file: str, end_id: int = 2) -> DataFrame:
+def encode_documents(docs: DataFrame, tokenizer_file: str, end_id: int = 2,
+                     order: list[Column] | None = None) -> DataFrame:
     """Write ``docs`` as a token store in the shared folder and return what it
-    holds: ``doc_id``, ``start``, ``n_tokens`` and ``ids_crc32``."""
+    holds: ``doc_id``, ``start``, ``n_tokens`` and ``ids_crc32``. ``order`` is
+    that of ``write_tokens``."""
     path = scratch_path(docs.sparkSession, "tokens")
-    write_tokens(docs, path, tokenizer_file, end_id)
+    write_tokens(docs, path, tokenizer_file, end_id, order=order)
     return stored_documents(docs.sparkSession, path).withColumnRenamed("key", "doc_id")
 
 

@@ -9,6 +9,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from corpus_pipeline import token_output
+from tessel.llm.common import stored
+from tessel.llm.mix import mix_documents
 from tessel.llm.tokens import default_tokenizer, encoder, id_at, pack_ids, stored_documents, token_at, unpack_ids, write_tokens
 from tests.llm.samples import ODD_TEXTS, documents, odd_documents, prose
 
@@ -60,3 +63,12 @@ def test_repeated_and_missing_keys_and_no_rows(spark, scratch):
     assert stored_documents(spark, os.path.join(scratch, "odd")).count() == docs.count()
     write_tokens(docs.limit(0), os.path.join(scratch, "none"), default_tokenizer(), 2)
     assert stored_documents(spark, os.path.join(scratch, "none")).count() == 0
+
+
+def test_a_mix_keeps_its_order(spark):
+    docs = documents(spark, [prose(k, 30) for k in range(120)])
+    mix = stored(mix_documents(docs, shard_words=500, block_words=100).repartition(3), "mix")
+    files = sorted(mix.inputFiles())
+    order = [r.doc_id for f in files for r in spark.read.parquet(f).coalesce(1).collect()]
+    assert len(files) > 1 and len(order) > len(set(order))
+    assert [r.doc_id for r in token_output(spark, mix, "").orderBy("start").collect()] == order
