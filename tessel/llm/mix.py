@@ -109,7 +109,7 @@ def _plan(docs: DataFrame, text: str = "text", source: str = "source", seed: int
 
     def with_settings(rows: DataFrame) -> DataFrame:
         known = spark.createDataFrame([tuple(s.values()) for s in settings], schema)
-        return rows.join(known, F.col("source").eqNullSafe(F.col("name")))
+        return rows.join(F.broadcast(known), F.col("source").eqNullSafe(F.col("name")))
 
     placed = with_settings(slim).select("number", "size", "place", block, (
         F.col("target") - F.col("passes") * F.col("source_size")).alias("rest"))
@@ -146,11 +146,8 @@ def plan_mix(docs: DataFrame, text: str = "text", source: str = "source", seed:
     return rows.select("row", "size", "source_size", "target", "copies")
 
 
-def mix_documents(docs: DataFrame, text: str = "text", source: str = "source", seed: int = 0,
-                  shard_words: int = SHARD_WORDS, block_words: int = BLOCK_WORDS, **targets) -> DataFrame:
-    """The mixed corpus: rows of ``docs``, columns unchanged, each as often as
-    ``plan_mix`` takes it, dealt to shards and shuffled within each shard."""
-    rows, settings = _plan(docs, text, source, seed, block_words, **targets)
+def _deal(rows: DataFrame, settings: list[dict], seed: int, shard_words: int = SHARD_WORDS) -> DataFrame:
+    """The copies that ``_plan`` takes, dealt to shards and shuffled."""
     shards = int(sum(s["target"] for s in settings) // shard_words) + 1
     quota = tuple(s["passes"] * s["blocks"] + s["last"] + 1 for s in settings)
 
@@ -164,9 +161,41 @@ def mix_documents(docs: DataFrame, text: str = "text", source: str = "source", s
             .repartition("shard").sortWithinPartitions("shard", "order").select("row.*"))
 
 
+def mix_documents(docs: DataFrame, text: str = "text", source: str = "source", seed: int = 0,
+                  shard_words: int = SHARD_WORDS, block_words: int = BLOCK_WORDS, **targets) -> DataFrame:
+    """The mixed corpus: rows of ``docs``, columns unchanged, each as often as
+    ``plan_mix`` takes it, dealt to shards and shuffled within each shard."""
+    rows, settings = _plan(docs, text, source, seed, block_words, **targets)
+    return _deal(rows, settings, seed, shard_words)
+
+
+def mixed_words(docs: DataFrame, key: str = "doc_id", seed: int = 0, shard_words: int = SHARD_WORDS,
+                **settings) -> DataFrame:
+    """Make and store the mix, and count in it how many words it takes from
+    every row of ``docs``: ``key``, ``size``, ``source_size``, ``target`` and
+    ``taken``. ``settings`` go to ``plan_mix``.
+
+    Rows equal in every column have equal shares of their copies.
+    """
+    def identity(row: Column) -> list[Column]:  # 128 bits; a null counts in its place
+        nulls = [row.getField(c).isNull() for c in docs.columns]
+        return [F.xxhash64(F.lit(k), row, *nulls).alias(f"h{k}") for k in (1, 2)]
+
+    rows, sources = _plan(docs, seed=seed, **settings)
+    mixed = stored(_deal(rows, sources, seed, shard_words), "mix")
+    given = stored(rows.select(F.col("row").getField(key).alias("key"), "size", "source_size", "target",
+                               *identity(F.col("row"))), "given")
+    found = mixed.select(F.struct(*[column(c) for c in mixed.columns]).alias("row")).select(*identity(F.col("row")))
+    copies = (given.select("h1", "h2", F.lit(1).alias("rows"), F.lit(0).alias("copies"))
+              .unionByName(found.select("h1", "h2", F.lit(0).alias("rows"), F.lit(1).alias("copies")))
+              .groupBy("h1", "h2").agg((F.sum("copies") / F.sum("rows")).cast("long").alias("copies"))
+              .where("copies > 0"))
+    return given.join(copies, ["h1", "h2"], "left").select(
+        F.col("key").alias(key), "size", "source_size", "target",
+        (F.coalesce("copies", F.lit(0)) * F.col("size")).alias("taken"))
+
+
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words the mix takes from every document, with its source's
     size and target."""
-    return plan_mix(load_table(spark, tables_dir, "documents")).select(
-        F.col("row.doc_id").alias("doc_id"), "size", "source_size", "target",
-        (F.col("copies") * F.col("size")).alias("taken"))
+    return mixed_words(load_table(spark, tables_dir, "documents"))

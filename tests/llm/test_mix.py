@@ -5,7 +5,8 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from tessel.llm.mix import mix_documents, plan_mix, shards_of, source_targets
+from tessel.llm.common import stored
+from tessel.llm.mix import document_mix, mix_documents, mixed_words, plan_mix, shards_of, source_targets
 from tests.llm.samples import documents, odd_documents, prose
 
 
@@ -47,3 +48,23 @@ def test_odd_rows(spark):
     mixed = mix_documents(docs).collect()
     assert {r.doc_id for r in mixed} <= {r.doc_id for r in docs.collect()}
     assert plan_mix(docs.limit(0)).count() == mix_documents(docs.limit(0)).count() == 0
+
+
+def test_words_are_counted_in_a_mix_that_was_made(spark, scratch, monkeypatch):
+    made = []
+    monkeypatch.setattr("tessel.llm.mix.stored", lambda df, name: made.append(stored(df, name)) or made[-1])
+    documents(spark, [prose(k, 20 + k % 30) for k in range(90)]).write.parquet(f"{scratch}/documents.parquet")
+    taken = {r.doc_id: r.taken for r in document_mix(spark, scratch).collect()}
+    mixes = [df for df in made if "text" in df.columns]
+    assert len(mixes) == 1
+    words = Counter()
+    for r in mixes[0].collect():
+        words[r.doc_id] += len(r.text.split())
+    assert taken == {k: words[k] for k in range(90)}
+
+
+def test_counted_words_equal_the_plan_for_odd_rows(spark):
+    docs = odd_documents(spark)
+    plan = Counter((r.row.doc_id, r.size, r.source_size, r.target, r.copies * r.size) for r in plan_mix(docs).collect())
+    assert Counter(map(tuple, mixed_words(docs).collect())) == plan
+    assert mixed_words(docs.limit(0)).count() == 0
