@@ -2,9 +2,11 @@
 
 Passages are often pasted into the middle of a line, so paragraphs are cut at
 points that depend only on the words around them: a passage is then cut the
-same way wherever it stands. Paragraphs that share a band of their MinHash
-signature are compared by exact Jaccard similarity, similar ones form clusters,
-and of each cluster all but the first occurrence can be removed.
+same way wherever it stands. Such paragraphs are short, and one changed word makes
+them unlike; so whole lines are compared too. Paragraphs or lines that share a
+band of their MinHash signature are compared by exact Jaccard similarity,
+similar ones form clusters, and of each cluster all but the first occurrence
+can be removed.
 """
 
 from __future__ import annotations
@@ -27,10 +29,14 @@ SHINGLE, SIMILARITY = 5, 0.8
 #: Every REACH shingles in a row hold a cut, so a passage of 50 words always
 #: has 15 shingles or more between its outer cuts.
 REACH = 16
-#: Shortest paragraph, in shingles; shorter ones say too little.
-SHORTEST = 3
+#: Repeated paragraphs with fewer shingles between them are one passage.
+GAP = 3
+#: Shortest line, in shingles: with one word changed, shorter ones are below SIMILARITY.
+SHORTEST_LINE = 9
 #: Bands of one hash each: 0.96 of pairs at SIMILARITY share one, and a passage has several paragraphs.
 BANDS = 2
+#: The same for lines, which have no second chance: 0.9997 of pairs share one.
+LINE_BANDS = 5
 #: Words that must repeat in a row to count as a passage.
 PASSAGE_WORDS = 19
 
@@ -76,8 +82,16 @@ def cuts(values: np.ndarray) -> np.ndarray:
     return at if at[0] == 0 else np.concatenate([[0], at])
 
 
+def lines(text: str | None) -> tuple[np.ndarray, np.ndarray]:
+    """First shingle and number of shingles of each line that is long enough."""
+    words = np.array([len(line.split()) for line in (text or "").encode().split(b"\n")])
+    size = words - SHINGLE + 1
+    long = size >= SHORTEST_LINE
+    return (np.cumsum(words) - words)[long], size[long]
+
+
 def _paragraphs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row for each band of each paragraph."""
+    """A row for each band of each paragraph and line."""
     for batch in batches:
         out: list[list[np.ndarray]] = [[] for _ in range(5)]
         for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
@@ -85,13 +99,19 @@ def _paragraphs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             start = cuts(values)
             if not len(start):
                 continue
-            size = np.diff(np.append(start, len(values)))
-            long = size >= SHORTEST
-            same = np.add.reduceat(_mixed(values, 0), start)[long]
-            for band in range(BANDS):
-                key = np.minimum.reduceat(_mixed(values, band + 1), start)[long] + np.uint64(band)
-                for o, x in zip(out, (key.view(np.int64), same.view(np.int64), np.full(len(key), doc), start[long], size[long])):
-                    o.append(x)
+            pieces = start, np.diff(np.append(start, len(values)))
+            values = np.append(values, np.uint64(0))  # the last end needs a place
+            sums = _mixed(values, 0)
+            for (at, size), bands in ((pieces, range(BANDS)), (lines(text.as_py()), range(BANDS, BANDS + LINE_BANDS))):
+                if not len(at):
+                    continue
+                edges = np.column_stack([at, at + size]).ravel()
+                same = np.add.reduceat(sums, edges)[::2]
+                for band in bands:
+                    salt = np.uint64(band * int(_MIX[2]) % 2**64)
+                    key = np.minimum.reduceat(_mixed(values + salt, 1), edges)[::2] + np.uint64(band)
+                    for o, x in zip(out, (key.view(np.int64), same.view(np.int64), np.full(len(key), doc), at, size)):
+                        o.append(x)
         if out[0]:
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(o), t) for o, t in zip(out, (
                 pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int32()))], ["band", "same", "doc", "at", "size"])
@@ -127,7 +147,11 @@ def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             near = []
             for cluster in clusters:
                 for other, theirs in cluster:
-                    if len(mine & theirs) >= SIMILARITY * len(mine | theirs):
+                    small, large = sorted((len(mine), len(theirs)))
+                    if small < SIMILARITY * large:  # too unlike in length
+                        continue
+                    both = len(mine & theirs)
+                    if both >= SIMILARITY * (small + large - both):
                         near.append(cluster)
                         links.append((same, other))
                         break
@@ -176,10 +200,12 @@ def find_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", passa
               .join(clusters.withColumnRenamed("node", "same"), "same", "left")
               .select(F.coalesce("component", "same").alias("cluster"), "doc", "at", "size"))
     first = places.groupBy("cluster").agg(F.min("doc").alias("first"))
-    in_doc = Window.partitionBy("doc").orderBy("at")
+    in_doc = Window.partitionBy("doc").orderBy("at", "size", "first")
     later = places.join(first, "cluster").where("doc > first").select("doc", "at", "size", "first")
-    gap = F.col("at") - F.lag(F.col("at") + F.col("size")).over(in_doc)
-    runs = later.withColumn("run", F.sum(F.when(gap < SHORTEST, 0).otherwise(1)).over(in_doc))
+    before = in_doc.rowsBetween(Window.unboundedPreceding, -1)  # a line holds paragraphs
+    gap = F.col("at") - F.max(F.col("at") + F.col("size")).over(before)
+    runs = (later.withColumn("gap", gap)
+            .withColumn("run", F.sum(F.when(F.col("gap") < GAP, 0).otherwise(1)).over(in_doc)))
     return (runs.groupBy("doc", "run")
             .agg(F.min("at").alias("start"), F.max(F.col("at") + F.col("size")).alias("end"),
                  F.array_sort(F.collect_set("first")).alias("kept_in"))

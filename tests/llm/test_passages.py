@@ -39,6 +39,20 @@ def test_edited_copies_are_linked_and_hot_groups_split(spark):
         assert found == set(range(1, 40))
 
 
+def test_paragraphs_with_a_changed_word_in_the_middle_are_found_whole(spark):
+    texts = []
+    for k in range(60):
+        words = prose(900 + k, 60).split()
+        texts.append(" ".join(words))
+        words[30] = "changed"
+        texts.append(prose(2000 + k, 25) + "\n" + " ".join(words) + "\n" + prose(3000 + k, 25))
+    docs = documents(spark, texts[::2] + texts[1::2])
+    found = find_repeats(docs).collect()
+    assert {r.doc: r.kept_in for r in found} == {60 + k: [k] for k in range(60)} and len(found) == 60
+    for r in found:  # similar paragraphs at its ends may hold up to three words more
+        assert 22 <= r.start <= 25 and 85 <= r.start + r.words <= 88
+
+
 def test_odd_rows(spark):
     docs = odd_documents(spark)
     assert {r.doc for r in find_repeats(docs).collect()} == set()
