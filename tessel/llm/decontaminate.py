@@ -3,9 +3,10 @@
 Numbers, names and units are replaced with typed placeholders, so a question
 and its copy with other values have the same template. Windows of a few
 template words are hash-joined between documents and benchmark items. An item
-counts as leaked into a document when most of its windows are there and the
-values put into its slots are consistent: a value that the item repeats must
-be replaced by one and the same value throughout a copy.
+counts as leaked into a document when most of its windows are there. A value
+that the item repeats should be replaced by one and the same value throughout a
+copy; windows with a slot where it isn't count only if they are word for word
+the item's.
 
 Only Spark's own functions are used.
 """
@@ -54,18 +55,35 @@ def template_words(text: Column) -> Column:
 
 
 def template_windows(text: Column, whole: bool) -> Column:
-    """An array of (``at``, ``h``, ``v``): start, hash and first slot value of
-    every window of WINDOW template words. Unless ``whole``, the last words of
-    a text start windows too, filled up with empty words."""
+    """An array of (``at``, ``h``, ``v``): start, hash and slot values (null for
+    other words) of every window of WINDOW template words. Unless ``whole``,
+    the last words of a text start windows too, filled up with empty words."""
     def windows(w: Column) -> Column:
         forms = F.concat(F.transform(w, lambda x: x["t"]), F.array_repeat(F.lit(""), WINDOW - 1))
-        made = bind(forms, lambda f: F.transform(w, lambda x, i: F.struct(
-            i.alias("at"), F.xxhash64(F.slice(f, i + 1, WINDOW)).alias("h"), x["v"].alias("v"))))
+        made = bind(forms, lambda f: bind(F.transform(w, lambda x: x["v"]), lambda v: F.transform(w, lambda x, i: F.struct(
+            i.alias("at"), F.xxhash64(F.slice(f, i + 1, WINDOW)).alias("h"), F.slice(v, i + 1, WINDOW).alias("v")))))
         return F.slice(made, F.lit(1), F.greatest(F.size(w) - (WINDOW - 1), F.lit(0))) if whole else made
 
     return bind(template_words(text), windows)
 
 
+def _consistent(hits: Column) -> Column:
+    """The hashes ``h`` of those windows of one alignment that count: all whose
+    values ``v`` are the item's own, ``asked_v``, and others unless they hold a
+    value of the item that was replaced by different ones."""
+    slots = F.array_sort(F.filter(F.flatten(F.transform(hits, lambda x: F.arrays_zip(
+        x["asked_v"].alias("asked"), x["v"].alias("said")))), lambda s: s["asked"].isNotNull()))
+
+    def clashing(s: Column) -> Column:
+        def differs(x: Column, i: Column) -> Column:
+            before = F.get(s, i - 1)
+            return (before["asked"] == x["asked"]) & (before["said"] != x["said"])
+        return F.array_distinct(F.transform(F.filter(s, differs), lambda x: x["asked"]))
+
+    return bind(bind(slots, clashing), lambda c: F.transform(F.filter(hits, lambda x: (x["v"] == x["asked_v"]) | ~F.coalesce(
+        F.arrays_overlap(x["asked_v"], c), F.lit(False))), lambda x: x["h"]))
+
+
 def _identity(text: Column) -> list[Column]:
     """128 bits that stand for a text."""
     return [F.xxhash64(text).alias("h1"), F.xxhash64(F.lit(1), text).alias("h2")]
@@ -77,7 +95,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, text: str = "text", item: str
     and ``coverage`` for every text that an item has leaked into.
 
     At least ``coverage`` of the item's distinct windows must be in the text.
-    Windows count only from copies whose slots are filled consistently. Items
+    Windows count if their slots are filled consistently or as in the item. Items
     and texts of under WINDOW words, null ones included, never match.
     Documents with the same text give one row; items with the same text are
     all reported, without an id too.
@@ -92,12 +110,9 @@ def find_leaks(docs: DataFrame, items: DataFrame, text: str = "text", item: str
     for k in range(1, slices):
         hits = hits.unionByName(said.join(F.broadcast(windows.where(F.pmod("h", F.lit(slices)) == k)), "h"))
     pair = ["h1", "h2", "asked"]
-    found = (hits.groupBy(*pair, (F.col("at") - F.col("asked_at")).alias("shift"), "asked_v")
-             .agg(F.collect_set("h").alias("found"), (F.min("v") != F.max("v")).alias("clash"))
-             .groupBy(*pair, "shift")
-             .agg(F.flatten(F.collect_list("found")).alias("found"), F.max("clash").alias("clash"))
-             .where(~F.coalesce("clash", F.lit(False)))
-             .groupBy(*pair).agg(F.size(F.array_distinct(F.flatten(F.collect_set("found")))).alias("found")))
+    found = (hits.groupBy(*pair, (F.col("at") - F.col("asked_at")).alias("shift"))
+             .agg(F.collect_set(F.struct("h", "v", "asked_v")).alias("hits"))
+             .groupBy(*pair).agg(F.size(F.array_distinct(F.flatten(F.collect_set(_consistent(F.col("hits")))))).alias("found")))
     sizes = windows.groupBy("asked").agg(F.countDistinct("h").alias("windows"))
     return (found.join(sizes, "asked").where(F.col("found") >= coverage * F.col("windows"))
             .join(named.select("asked", "item"), "asked")

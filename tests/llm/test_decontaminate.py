@@ -25,6 +25,17 @@ def test_copies_with_other_values_are_caught(spark):
     assert leaking(spark, docs, items(spark, prose(9, 30), QUESTION)) == {0, 1}
 
 
+def test_one_value_out_of_step_costs_only_its_own_windows(spark):
+    once = QUESTION.replace("12 crates of", "75 crates of")  # 30 of 34 windows are the question's own
+    docs = documents(spark, [f"{prose(1, 90)} {once} {prose(2, 40)}", prose(4, 300)])
+    leaks = find_leaks(docs, items(spark, QUESTION)).collect()
+    assert [round(r.coverage * 34) for r in leaks] == [30]
+    # All values are new, and the two that were equal now differ.
+    apart = f"{prose(7, 40)} 12 {prose(8, 12)} 12 {prose(9, 40)}"
+    other = apart.replace(" 12 ", " 75 ", 1).replace(" 12 ", " 31 ")
+    assert leaking(spark, documents(spark, [other]), items(spark, apart)) == {0}
+
+
 def test_odd_rows_and_items(spark):
     docs = odd_documents(spark)
     odd = items(spark, None, "", "one two", prose(2, 60), prose(2, 60))
