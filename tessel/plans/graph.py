@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessel.operators import balance, cohesion, strong
 from tessel.operators import graph as G
 from tessel.session import scratch_path
 from tessel.sources.sinks import PARTITION_STYLES, partition_size_lines, write_lines
@@ -133,6 +134,26 @@ def pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
     return G.pagerank(_adj(spark, tables_dir))
 
 
+def strongly_connected_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of vertices that can all reach one another."""
+    return strong.strongly_connected_components(_adj(spark, tables_dir))
+
+
+def balanced_partition(spark: SparkSession, tables_dir: str, parts: int = 10) -> DataFrame:
+    """Parts of nearly equal size with few edges between them."""
+    return balance.balanced_partition(_adj(spark, tables_dir), parts)
+
+
+def triangle_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Triangles through each vertex and how closely its neighbours are linked."""
+    return cohesion.triangle_counts(_adj(spark, tables_dir))
+
+
+def core_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How deep each vertex sits in the densely linked core of the graph."""
+    return cohesion.core_numbers(_adj(spark, tables_dir))
+
+
 def partition_edge_cut(spark: SparkSession, tables_dir: str, rounds: int = 8) -> DataFrame:
     """Distinct edges within and between partitions."""
     adj = _adj(spark, tables_dir)

@@ -154,3 +154,23 @@ SELECT count(*) AS lines,
                          - len(list_distinct(neighbors))), 0) AS BIGINT) AS repeated_entries
 FROM adjacency
 """
+
+TRIANGLES_SQL = """
+WITH e AS (
+  SELECT DISTINCT vertex_id AS a, b FROM (SELECT vertex_id, unnest(neighbors) AS b FROM adjacency)
+  WHERE b IS NOT NULL
+),
+l AS (SELECT a, b FROM e WHERE a <> b UNION SELECT b, a FROM e WHERE a <> b),
+t AS (
+  SELECT x.a AS a, x.b AS b, y.b AS c
+  FROM l x JOIN l y ON x.b = y.a AND y.b > x.b JOIN l z ON z.a = x.a AND z.b = y.b WHERE x.b > x.a
+),
+corners AS (
+  SELECT v, count(*) AS n FROM (SELECT a AS v FROM t UNION ALL SELECT b FROM t UNION ALL SELECT c FROM t) GROUP BY v
+),
+verts AS (SELECT vertex_id AS v FROM adjacency UNION SELECT b FROM e),
+degrees AS (SELECT a AS v, count(*) AS d FROM l GROUP BY a)
+SELECT v AS vertex_id, coalesce(d, 0) AS links, coalesce(n, 0) AS triangles,
+       CASE WHEN d > 1 THEN 2 * coalesce(n, 0) / CAST(d * (d - 1) AS DOUBLE) END AS clustering
+FROM verts LEFT JOIN degrees USING (v) LEFT JOIN corners USING (v)
+"""

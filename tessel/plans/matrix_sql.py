@@ -14,6 +14,13 @@ FROM m JOIN n ON m.j = n.i
 GROUP BY m.i, n.j
 """
 
+BLOCK_PRODUCT_SQL = f"""
+WITH {_FACTORS}
+SELECT CAST(floor(m.i / 1000) AS BIGINT) AS block, m.i AS i, n.j AS j, sum(m.v * n.v) AS v
+FROM m JOIN n ON m.j = n.i
+GROUP BY m.i, n.j
+"""
+
 INNER_PAIRS_SQL = f"""
 WITH {_FACTORS}
 SELECT m.i AS i, m.j AS k, n.j AS j, m.v AS mv, n.v AS nv
