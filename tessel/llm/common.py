@@ -41,10 +41,11 @@ def pack(docs: DataFrame, text: str, carry: list[str] | None = None) -> DataFram
                        column(text).alias("text"))
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written once to the shared folder and read back."""
+def stored(df: DataFrame, name: str, **options: str) -> DataFrame:
+    """``df`` written once to the shared folder and read back; ``options`` are
+    the writer's."""
     path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return df.sparkSession.read.parquet(path)
 
 

@@ -7,11 +7,12 @@ deals the blocks out to output shards: a node splits its exact number of
 blocks of each source between its two halves by one multivariate-
 hypergeometric draw, so every shard gets the blend of a random sample while no
 block is lost or used twice. Each task works out the branches that its own
-blocks take, and a shard is shuffled by itself.
+blocks take, and a shard is shuffled by itself, in one task.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from functools import lru_cache
 
 import numpy as np
@@ -24,9 +25,11 @@ from tessel.sources.tables import load_table
 
 #: Weights of the sources in the order of their names, repeated as needed.
 WEIGHTS = (5.0, 2.0, 1.0)
-#: Words in an output shard, about 100 MB of text, and in a block.
+#: Words in an output shard, about 100 MB of text, and in a block at most.
 SHARD_WORDS = 1 << 24
 BLOCK_WORDS = 1 << 20
+#: Blocks of a source for every shard, so that each shard gets about its share of each source.
+SHARD_BLOCKS = 32
 
 
 def source_targets(sizes: dict[str | None, int], weights: tuple[float, ...] = WEIGHTS,
@@ -90,7 +93,7 @@ def _block(place: Column, blocks: Column) -> Column:
 
 
 def _plan(docs: DataFrame, text: str = "text", source: str = "source", seed: int = 0,
-          block_words: int = BLOCK_WORDS, **targets) -> tuple[DataFrame, list[dict]]:
+          shard_words: int = SHARD_WORDS, block_words: int = BLOCK_WORDS, **targets) -> tuple[DataFrame, list[dict]]:
     """The rows of ``plan_mix`` and each source's settings."""
     spark = docs.sparkSession
     sized = docs.select(F.struct(*[column(c) for c in docs.columns]).alias("row"), column(source).alias("source"),
@@ -98,10 +101,11 @@ def _plan(docs: DataFrame, text: str = "text", source: str = "source", seed: int
     slim = stored(sized.select("source", "size", "place"), "sizes")
     sizes = {r[0]: r[1] for r in slim.groupBy("source").agg(F.sum("size")).collect()}
     target = source_targets(sizes, **targets)
+    shards = _shards(target.values(), shard_words)
     # passes: whole passes over a source. The next one ends in block last, at place stop.
     settings = [{"number": k, "name": s, "source_size": sizes[s], "target": float(target[s]),
                  "passes": int(target[s] // sizes[s]) if sizes[s] else 0,
-                 "blocks": -(-sizes[s] // block_words) or 1, "last": -1, "stop": -1}
+                 "blocks": max(-(-sizes[s] // block_words), SHARD_BLOCKS * shards), "last": -1, "stop": -1}
                 for k, s in enumerate(sorted(sizes, key=lambda s: (s is None, s or "")))]
     schema = ("number int, name string, source_size long, target double, passes int, blocks long, "
               "last long, stop long")
@@ -131,8 +135,12 @@ def _plan(docs: DataFrame, text: str = "text", source: str = "source", seed: int
             .withColumn("copies", F.col("passes") + extra.cast("int"))), settings
 
 
+def _shards(targets: Iterable[float], shard_words: int) -> int:
+    return int(sum(targets) // shard_words) + 1
+
+
 def plan_mix(docs: DataFrame, text: str = "text", source: str = "source", seed: int = 0,
-             block_words: int = BLOCK_WORDS, **targets) -> DataFrame:
+             shard_words: int = SHARD_WORDS, block_words: int = BLOCK_WORDS, **targets) -> DataFrame:
     """``row`` (the input row), ``size`` (words), ``source_size``, ``target``
     and ``copies`` for every row of ``docs``; ``targets`` go to
     ``source_targets``.
@@ -142,13 +150,13 @@ def plan_mix(docs: DataFrame, text: str = "text", source: str = "source", seed:
     sources without a word are not taken. The result depends only on the rows
     and ``seed``. The driver sees one row per source.
     """
-    rows, _ = _plan(docs, text, source, seed, block_words, **targets)
+    rows, _ = _plan(docs, text, source, seed, shard_words, block_words, **targets)
     return rows.select("row", "size", "source_size", "target", "copies")
 
 
 def _deal(rows: DataFrame, settings: list[dict], seed: int, shard_words: int = SHARD_WORDS) -> DataFrame:
     """The copies that ``_plan`` takes, dealt to shards and shuffled."""
-    shards = int(sum(s["target"] for s in settings) // shard_words) + 1
+    shards = _shards((s["target"] for s in settings), shard_words)
     quota = tuple(s["passes"] * s["blocks"] + s["last"] + 1 for s in settings)
 
     @F.pandas_udf("long")
@@ -157,15 +165,15 @@ def _deal(rows: DataFrame, settings: list[dict], seed: int, shard_words: int = S
 
     copies = rows.where("copies > 0").select("*", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("copy"))
     return (copies.select("row", F.xxhash64("place", "copy").alias("order"),
-                          shard("number", F.col("copy") * F.col("blocks") + F.col("block")).alias("shard"))
-            .repartition("shard").sortWithinPartitions("shard", "order").select("row.*"))
+                          shard("number", F.col("copy") * F.col("blocks") + F.col("block")).cast("int").alias("shard"))
+            .repartitionById(shards, "shard").sortWithinPartitions("order").select("row.*"))
 
 
 def mix_documents(docs: DataFrame, text: str = "text", source: str = "source", seed: int = 0,
                   shard_words: int = SHARD_WORDS, block_words: int = BLOCK_WORDS, **targets) -> DataFrame:
     """The mixed corpus: rows of ``docs``, columns unchanged, each as often as
     ``plan_mix`` takes it, dealt to shards and shuffled within each shard."""
-    rows, settings = _plan(docs, text, source, seed, block_words, **targets)
+    rows, settings = _plan(docs, text, source, seed, shard_words, block_words, **targets)
     return _deal(rows, settings, seed, shard_words)
 
 
@@ -181,8 +189,8 @@ def mixed_words(docs: DataFrame, key: str = "doc_id", seed: int = 0, shard_words
         nulls = [row.getField(c).isNull() for c in docs.columns]
         return [F.xxhash64(F.lit(k), row, *nulls).alias(f"h{k}") for k in (1, 2)]
 
-    rows, sources = _plan(docs, seed=seed, **settings)
-    mixed = stored(_deal(rows, sources, seed, shard_words), "mix")
+    rows, sources = _plan(docs, seed=seed, shard_words=shard_words, **settings)
+    mixed = stored(_deal(rows, sources, seed, shard_words), "mix", compression="zstd")
     given = stored(rows.select(F.col("row").getField(key).alias("key"), "size", "source_size", "target",
                                *identity(F.col("row"))), "given")
     found = mixed.select(F.struct(*[column(c) for c in mixed.columns]).alias("row")).select(*identity(F.col("row")))

@@ -4,6 +4,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tessel.llm.common import stored
 from tessel.llm.mix import document_mix, mix_documents, mixed_words, plan_mix, shards_of, source_targets
@@ -42,6 +43,18 @@ def test_every_block_gets_one_shard_of_even_size():
     assert (shards_of(source[order], draw[order], quota, 8, 3) == shards[order]).all()
 
 
+def test_every_shard_holds_every_source_near_its_share(spark):
+    sources = [f"s{k:02}" for k in range(20) for _ in range(150 + 40 * k)]
+    docs = documents(spark, [prose(k % 97, 20) for k in range(len(sources))], sources)
+    mix = mix_documents(docs, shard_words=25_000).select("source", F.spark_partition_id().alias("shard"), F.lit(20).alias("n"))
+    words = {(r.source, r.shard): r.words for r in mix.groupBy("source", "shard").agg(F.sum("n").alias("words")).collect()}
+    shards = {s for _, s in words}
+    assert len(shards) > 3
+    for source in set(sources):
+        taken = [words.get((source, s), 0) for s in shards]
+        assert min(taken) > 0.4 * sum(taken) / len(shards) and max(taken) < 1.9 * sum(taken) / len(shards)
+
+
 def test_odd_rows(spark):
     docs = odd_documents(spark)
     assert plan_mix(docs).count() == docs.count()
@@ -52,7 +65,7 @@ def test_odd_rows(spark):
 
 def test_words_are_counted_in_a_mix_that_was_made(spark, scratch, monkeypatch):
     made = []
-    monkeypatch.setattr("tessel.llm.mix.stored", lambda df, name: made.append(stored(df, name)) or made[-1])
+    monkeypatch.setattr("tessel.llm.mix.stored", lambda df, name, **o: made.append(stored(df, name, **o)) or made[-1])
     documents(spark, [prose(k, 20 + k % 30) for k in range(90)]).write.parquet(f"{scratch}/documents.parquet")
     taken = {r.doc_id: r.taken for r in document_mix(spark, scratch).collect()}
     mixes = [df for df in made if "text" in df.columns]
