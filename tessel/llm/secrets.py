@@ -1,12 +1,13 @@
 """Secret scans: known formats, and random strings by character Markov models.
 
-Keys and passwords in known formats are found by pattern. Two Markov models are
-trained from what the patterns say about the corpus: one from the strings they
-matched, one from the other strings of the same length. A string that no
-pattern knows is reported when it is far likelier under the first model.
+Keys and passwords in known formats are found by pattern. For all others, one
+Markov model for each alphabet that keys are written in learns from random
+strings, and two models of ordinary strings learn from generated identifiers
+and from the corpus's own strings that no pattern matched. A string is reported
+when the best random model makes it far likelier than the best ordinary one.
 
 Only Spark's own functions run on the texts. The driver sees the counts of
-character pairs, at most 65 squared for each model.
+character pairs, at most 68 squared for each model.
 """
 
 from __future__ import annotations
@@ -31,8 +32,31 @@ FORMATS = (
 #: Strings that the models judge.
 CANDIDATE = r"[A-Za-z0-9+/_=-]{16,}"
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-."
-#: Least log-likelihood ratio of a secret, in nats.
-MIN_RATIO = 10.0
+#: Alphabets of random keys, one model each.
+RANDOM = {"hex": "0123456789abcdef", "upper hex": "0123456789ABCDEF", "base32": "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567",
+          "lower": "abcdefghijklmnopqrstuvwxyz0123456789", "base62": ALPHABET[:62], "base64": ALPHABET[:64]}
+#: Words of generated identifiers.
+NAMES = """access account action add address admin api app array async auth base batch block body buffer build button by
+    cache call card cell change char check child class clear client clock close code column command common config connect
+    content context control copy core count create current data date debug default delete device dialog disk display doc
+    domain down draft edit element email empty end entry error event example export factory feature field file filter find
+    first flag folder font for form format frame from function get global graph group handler has hash header height help
+    history home host icon id image import index info init input insert instance int is item java job json key label last
+    layout length level lib line link list load local lock log login main manager map margin master max memory menu message
+    meta method min mode model module mouse name network new next node not null number object of off old on open option
+    order output owner page panel parent parse path player plugin point policy pool port position post prefix process
+    product profile project property provider proxy public query queue random range read record region register remote
+    remove render report request reset resource response result return role root route row rule run sample save scale
+    schedule schema screen script search select send server service session set setting share show size sort source
+    space start state static status step stop storage store stream string style submit sync system tab table tag target
+    task template temp test text thread time title to token tool top total track tree type unit up update upload url
+    user util valid value vector version view web width window with word work write www xml year zone""".split()
+#: Strings and characters of each generated sample.
+SAMPLES, SAMPLE_CHARS = 5_000, 40
+#: Share of each model's probability that doesn't depend on the character before.
+UNSEEN = 0.2
+#: Least log-likelihood ratio of a secret, in nats: at the start, and for each character.
+MIN_RATIO, CHAR_RATIO = 4.0, 0.25
 
 _NONE = "array<struct<kind: string, start: int, end: int, value: string>>"
 
@@ -68,42 +92,67 @@ def _pairs(value: Column) -> Column:
         F.sequence(F.lit(0), F.char_length(value) - 2), lambda i: F.concat(F.get(chars, i), F.get(chars, i + 1))))
 
 
-def train_ratios(strings: DataFrame) -> dict[str, float]:
-    """What each pair of characters adds to the log-likelihood ratio.
+def random_strings(spark: SparkSession) -> DataFrame:
+    """``kind`` and ``value`` of labelled samples: random strings over each of
+    the alphabets, and identifiers joined from NAMES in five styles."""
+    def pick(choices: Column, n: int, k: Column) -> Column:
+        return F.get(choices, F.pmod(F.xxhash64("id", k), F.lit(n)).cast("int"))
 
-    ``strings`` has labelled samples: ``value`` and ``secret``. Rare pairs fall
-    back on how common their second character is, and one sighting of each pair
-    is taken off, so a lone secret among the ordinary strings teaches nothing.
-    Without samples of a kind, all its characters are equally likely.
-    """
-    counts = strings.where(F.char_length("value") > 1).select("secret", F.explode(_pairs(F.col("value"))).alias("pair")) \
-        .groupBy("secret", "pair").count().collect()
-    pair = Counter({(r["secret"], r["pair"]): r["count"] - 1 for r in counts})
-    after, single, total = Counter(), Counter(), Counter()
-    for (secret, (a, b)), n in pair.items():
-        after[secret, a] += n
-        single[secret, b] += n
-        total[secret] += n
-
-    def chance(secret: bool, a: str, b: str) -> float:
-        alone = (single[secret, b] + 0.5) / (total[secret] + 0.5 * len(ALPHABET))
-        return (pair[secret, a + b] + 2 * alone) / (after[secret, a] + 2)
+    rows, places = spark.range(SAMPLES), F.sequence(F.lit(1), F.lit(SAMPLE_CHARS))
+    chars = [rows.select(F.lit(kind).alias("kind"), F.array_join(F.transform(places, lambda k: pick(
+        F.split(F.lit(letters), ""), len(letters), k)), "").alias("value")) for kind, letters in RANDOM.items()]
+    words = F.transform(F.sequence(F.lit(1), F.lit(6)), lambda k: pick(F.split(F.lit(" ".join(NAMES)), " "), len(NAMES), k))
+    capitals = F.transform(words, lambda w: F.initcap(w))
+    number = F.pmod(F.xxhash64("id"), F.lit(3000)).cast("string")
+    styles = F.array(F.array_join(words, "_"), F.array_join(words, "-"), F.concat(F.lit("/"), F.array_join(words, "/")),
+                     F.concat(F.array_join(capitals, ""), number), F.concat(F.upper(F.array_join(words, "_")), F.lit("="), number))
+    names = rows.select(F.lit("identifier").alias("kind"), F.explode(styles).alias("value"))
+    return reduce(DataFrame.unionByName, chars, names)
 
-    return {a + b: math.log(chance(True, a, b) / chance(False, a, b)) for a in ALPHABET for b in ALPHABET}
 
+def train_models(strings: DataFrame) -> dict[str, dict[str, float]]:
+    """By kind of string, the log-probability of each character after another.
 
-def ratio(value: Column, ratios: dict[str, float]) -> Column:
-    """The log-likelihood ratio of a string over ALPHABET, secret to ordinary."""
+    ``strings`` has labelled samples: ``kind`` and ``value``. One sighting of
+    each pair is taken off, so a lone secret among ordinary strings teaches
+    nothing. A share of UNSEEN is left to characters by themselves, so that words
+    no sample has are not taken for random ones.
+    """
+    counts = strings.where(F.char_length("value") > 1).select("kind", F.explode(_pairs(F.col("value"))).alias("pair")) \
+        .groupBy("kind", "pair").count().collect()
+    models = {}
+    for kind in {r["kind"] for r in counts}:
+        pair = {r["pair"]: r["count"] - 1 for r in counts if r["kind"] == kind}
+        after, single = Counter(), Counter()
+        for (a, b), n in pair.items():
+            after[a] += n
+            single[b] += n
+        total = sum(single.values())
+        alone = {b: (single[b] / max(total, 1) + 1 / len(ALPHABET)) / 2 for b in ALPHABET}
+        models[kind] = {a + b: math.log((1 - UNSEEN) * pair.get(a + b, 0) / max(after[a], 1) + UNSEEN * alone[b])
+                        for a in ALPHABET for b in ALPHABET}
+    return models
+
+
+def likelihood(value: Column, model: dict[str, float]) -> Column:
+    """The log-likelihood of a string over ALPHABET."""
     table = [0.0] * (128 * 128)
-    for pair, x in ratios.items():
-        table[ord(pair[0]) * 128 + ord(pair[1])] = round(x, 6)
+    for pair, x in model.items():
+        table[ord(pair[0]) * 128 + ord(pair[1])] = round(x, 4)
     lookup = F.split(F.lit(",".join(map(str, table))), ",").cast("array<double>")
     return F.aggregate(_pairs(value), F.lit(0.0), lambda total, p: total + F.get(
         lookup, F.ascii(p) * 128 + F.ascii(F.substring(p, 2, 1))))
 
 
+def ratio(value: Column, models: dict[str, dict[str, float]]) -> Column:
+    """The log-likelihood ratio of a string: best random model to best other."""
+    sides = [[likelihood(value, m) for kind, m in sorted(models.items()) if (kind in RANDOM) == wanted] for wanted in (True, False)]
+    best = [F.array_max(F.array(*side)) for side in sides]
+    return best[0] - best[1]
+
+
 def scan_secrets(docs: DataFrame, text: str = "text", carry: list[str] | None = None,
-                 min_ratio: float = MIN_RATIO) -> DataFrame:
+                 min_ratio: float = MIN_RATIO, char_ratio: float = CHAR_RATIO) -> DataFrame:
     """``row`` (the columns ``carry``, all by default), ``base`` and ``added``.
 
     ``base`` holds the spans in known formats, ``added`` those that only the
@@ -117,10 +166,10 @@ def scan_secrets(docs: DataFrame, text: str = "text", carry: list[str] | None =
         find_spans(body, "random", CANDIDATE).alias("strings"))
         .withColumn("strings", F.filter("strings", lambda s: ~F.exists(
             "base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))), "spans")
-    labelled = found.select(F.explode("base.value").alias("value"), F.lit(True).alias("secret")).unionByName(
-        found.select(F.explode("strings.value").alias("value"), F.lit(False).alias("secret")))
-    ratios = train_ratios(labelled)
-    return found.select("row", "base", F.filter("strings", lambda s: ratio(s["value"], ratios) >= min_ratio).alias("added"))
+    ordinary = found.select(F.lit("corpus").alias("kind"), F.explode("strings.value").alias("value"))
+    models = train_models(random_strings(docs.sparkSession).unionByName(ordinary))
+    return found.select("row", "base", F.filter("strings", lambda s: ratio(s["value"], models)
+                                                >= min_ratio + char_ratio * F.char_length(s["value"])).alias("added"))
 
 
 def span_list(spans: Column) -> Column:

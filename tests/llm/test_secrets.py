@@ -34,15 +34,23 @@ def test_known_formats_match_python(spark):
         assert r.spans == base_spans(r.text)
 
 
-def test_models_find_random_strings_but_no_identifiers(spark):
+def test_models_find_random_keys_but_no_names(spark):
+    """All secrets that patterns know are hex here, so the models can't learn others from them."""
     rng = random.Random(5)
     letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
-    key = lambda n: "".join(rng.choices(letters, k=n))
-    name = lambda k: "_".join(prose(k, 4).lower().replace(".", "").split()) + "_total_value"
-    known = [f"{prose(k, 8)} password={key(32)} {name(k)}" for k in range(150)]
-    docs = documents(spark, known + [f"{prose(999, 5)} {key(40)} {name(1000)}", f"{prose(998, 5)} {name(1001)} ok"])
+    keys = ["".join(rng.choices(alphabet, k=size)) for size in (20, 32, 40) for _ in range(20)
+            for alphabet in (letters, letters + "+/", letters[:26] + "234567", letters[26:], "0123456789ABCDEF")]
+    words = [prose(k, 4).replace(".", "").split() for k in range(100)]
+    common = "parse invoice shipping gateway monthly wrapper balance bridge window socket".split()
+    words += [rng.choices(common, k=4) for _ in range(100)]
+    names = [style(w) for w in words for style in (
+        "_".join, "-".join, "/".join, lambda w: "".join(x.capitalize() for x in w), lambda w: f"{'_'.join(w).upper()}=2024")]
+    known = [f"{prose(k, 8)} password={rng.randbytes(16).hex()}" for k in range(100)]
+    docs = documents(spark, known + [f"{prose(k, 5)} {x} so." for k, x in enumerate(keys + names)])
     added = {r.row.doc_id: [s.value for s in r.added] for r in scan_secrets(docs).collect() if r.added}
-    assert list(added) == [150] and len(added[150]) == 1 and len(added[150][0]) == 40
+    caught = [k for k, x in enumerate(keys) if added.get(100 + k) == [x]]
+    assert len(caught) >= 0.9 * len(keys)  # though a fifth of the strings that count as ordinary are keys
+    assert len(added) - len(caught) < 0.01 * len(names)
 
 
 def test_no_documents(spark):
