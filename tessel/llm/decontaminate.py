@@ -13,6 +13,8 @@ Only Spark's own functions are used.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,8 +23,8 @@ from tessel.sources.tables import load_table
 
 #: Template words in a window.
 WINDOW = 5
-#: Benchmark windows that are broadcast at a time, about 40 bytes each.
-SLICE_WINDOWS = 1 << 20
+#: Most benchmark windows that are broadcast, about 40 bytes each.
+BROADCAST_WINDOWS = 1 << 21
 #: Words that name a unit of measure or money.
 UNITS = ("mm cm m km inch inches foot feet yard yards mile miles mg g kg gram grams kilogram kilograms ounce "
          "ounces pound pounds ton tons ml l liter liters litre litres gallon gallons second seconds minute "
@@ -32,6 +34,11 @@ UNITS = ("mm cm m km inch inches foot feet yard yards mile miles mg g kg gram gr
 _NAME, _NUMBER, _UNIT = "\x01", "\x02", "\x03"
 
 
+def _words(text: Column) -> Column:
+    text = F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}\x01.,]+|[.,]+(?!\p{N})|(?<!\p{N})[.,]+", " ")
+    return F.filter(F.split(text, " +"), lambda w: w != "")
+
+
 def template_words(text: Column) -> Column:
     """An array of (``t``, ``v``): each word's template form, and for a number,
     name or unit the hash of the value that stood there (else null).
@@ -41,8 +48,6 @@ def template_words(text: Column) -> Column:
     ``.`` and ``,``.
     """
     text = F.regexp_replace(F.coalesce(text, F.lit("")), r"(?=\p{Lu}\p{Ll})(?<=[\p{L}\p{N},] )", _NAME)
-    text = F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}\x01.,]+|[.,]+(?!\p{N})|(?<!\p{N})[.,]+", " ")
-    words = F.filter(F.split(text, " +"), lambda w: w != "")
 
     def form(w: Column) -> Column:
         kind = (F.when(F.startswith(w, F.lit(_NAME)), F.lit(_NAME))
@@ -51,22 +56,43 @@ def template_words(text: Column) -> Column:
         return bind(kind, lambda k: F.struct(
             F.coalesce(k, w).alias("t"), F.when(k.isNotNull(), F.xxhash64(w)).alias("v")))
 
-    return F.transform(words, form)
+    return F.transform(_words(text), form)
 
 
-def template_windows(text: Column, whole: bool) -> Column:
+def template_windows(text: Column) -> Column:
     """An array of (``at``, ``h``, ``v``): start, hash and slot values (null for
-    other words) of every window of WINDOW template words. Unless ``whole``,
-    the last words of a text start windows too, filled up with empty words."""
+    other words) of every window of WINDOW template words."""
     def windows(w: Column) -> Column:
-        forms = F.concat(F.transform(w, lambda x: x["t"]), F.array_repeat(F.lit(""), WINDOW - 1))
-        made = bind(forms, lambda f: bind(F.transform(w, lambda x: x["v"]), lambda v: F.transform(w, lambda x, i: F.struct(
-            i.alias("at"), F.xxhash64(F.slice(f, i + 1, WINDOW)).alias("h"), F.slice(v, i + 1, WINDOW).alias("v")))))
-        return F.slice(made, F.lit(1), F.greatest(F.size(w) - (WINDOW - 1), F.lit(0))) if whole else made
+        return bind(F.transform(w, lambda x: x["t"]), lambda f: bind(F.transform(w, lambda x: x["v"]), lambda v: F.transform(
+            _starts(w, WINDOW), lambda x, i: F.struct(
+                i.alias("at"), F.xxhash64(F.slice(f, i + 1, WINDOW)).alias("h"), F.slice(v, i + 1, WINDOW).alias("v")))))
 
     return bind(template_words(text), windows)
 
 
+def plain_windows(text: Column, length: int) -> Column:
+    """The same for windows of ``length`` words as they are, without slots."""
+    none = F.array().cast("array<bigint>")
+    return bind(_words(F.coalesce(text, F.lit(""))), lambda w: F.transform(_starts(w, length), lambda x, i: F.struct(
+        i.alias("at"), F.xxhash64(F.lit(length), F.slice(w, i + 1, length)).alias("h"), none.alias("v"))))
+
+
+def _starts(words: Column, length: int) -> Column:
+    """As many elements as there are windows of ``length`` words."""
+    return F.slice(words, F.lit(1), F.greatest(F.size(words) - (length - 1), F.lit(0)))
+
+
+def item_windows(items: DataFrame) -> DataFrame:
+    """``asked``, ``asked_at``, ``h``, ``asked_v`` and ``words`` (their length) of
+    all windows of the items; an item of under WINDOW words is one window."""
+    sized = stored(items.select("asked", "text", F.least(F.size(template_words(F.col("text"))), F.lit(WINDOW)).alias("words"))
+                   .where("words > 0"), "items")
+    found = [sized.where(F.col("words") == n).select("asked", "words", F.inline(
+        plain_windows(F.col("text"), n) if n < WINDOW else template_windows(F.col("text")))) for n in range(1, WINDOW + 1)]
+    return reduce(DataFrame.unionByName, found).select(
+        "asked", F.col("at").alias("asked_at"), "h", F.col("v").alias("asked_v"), "words")
+
+
 def _consistent(hits: Column) -> Column:
     """The hashes ``h`` of those windows of one alignment that count: all whose
     values ``v`` are the item's own, ``asked_v``, and others unless they hold a
@@ -95,20 +121,21 @@ def find_leaks(docs: DataFrame, items: DataFrame, text: str = "text", item: str
     and ``coverage`` for every text that an item has leaked into.
 
     At least ``coverage`` of the item's distinct windows must be in the text.
-    Windows count if their slots are filled consistently or as in the item. Items
-    and texts of under WINDOW words, null ones included, never match.
+    Windows count if their slots are filled consistently or as in the item. An
+    item of under WINDOW words must be there word for word; items and texts
+    without a word, null ones included, never match.
     Documents with the same text give one row; items with the same text are
     all reported, without an id too.
     """
     named = items.select(column(item).alias("item"), F.xxhash64(column(item_text)).alias("asked"),
                          column(item_text).alias("text"))
-    windows = stored(named.dropDuplicates(["asked"]).select("asked", F.inline(template_windows(F.col("text"), True)))
-                     .select("asked", F.col("at").alias("asked_at"), "h", F.col("v").alias("asked_v")), "benchmark")
-    said = docs.select(*_identity(column(text)), F.inline(template_windows(column(text), False)))
-    slices = windows.count() // SLICE_WINDOWS + 1  # a slice has a bounded size, the benchmark needs none
-    hits = said.join(F.broadcast(windows.where(F.pmod("h", F.lit(slices)) == 0)), "h")
-    for k in range(1, slices):
-        hits = hits.unionByName(said.join(F.broadcast(windows.where(F.pmod("h", F.lit(slices)) == k)), "h"))
+    windows = stored(item_windows(named.dropDuplicates(["asked"])), "benchmark")
+    short = [r["words"] for r in windows.select("words").distinct().where(F.col("words") < WINDOW).collect()]
+    made = [template_windows(column(text)), *[plain_windows(column(text), n) for n in sorted(short)]]
+    said = docs.select(*_identity(column(text)), F.inline(F.concat(*made) if short else made[0]))
+    # A benchmark of bounded size goes to every task; a larger one meets the texts' windows in a shuffle.
+    asked = windows.drop("words")
+    hits = said.join(F.broadcast(asked) if windows.count() <= BROADCAST_WINDOWS else asked, "h")
     pair = ["h1", "h2", "asked"]
     found = (hits.groupBy(*pair, (F.col("at") - F.col("asked_at")).alias("shift"))
              .agg(F.collect_set(F.struct("h", "v", "asked_v")).alias("hits"))

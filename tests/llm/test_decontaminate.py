@@ -1,5 +1,7 @@
 """Benchmark items in documents, as they are and with other values."""
 
+import pytest
+
 from tessel.llm.decontaminate import drop_leaking_documents, find_leaks
 from tests.llm.samples import documents, odd_documents, prose
 
@@ -36,6 +38,35 @@ def test_one_value_out_of_step_costs_only_its_own_windows(spark):
     assert leaking(spark, documents(spark, [other]), items(spark, apart)) == {0}
 
 
+def test_short_items_are_found_word_for_word(spark):
+    docs = documents(spark, [f"{prose(1, 90)} Name four Baltic rivers, {prose(2, 40)}", f"{prose(3, 60)} name four",
+                             f"{prose(4, 30)} name seven Baltic rivers", "Name four Baltic rivers", "four"])
+    short = items(spark, "Name four Baltic rivers", "12 km", "  ?")
+    assert {(r.item, r.coverage) for r in find_leaks(docs, short).collect()} == {(0, 1.0)}
+    assert leaking(spark, docs, short) == {0, 3}
+
+
+def plain_windows(text, n=5):
+    words = text.lower().replace(".", "").split()
+    return {tuple(words[k:k + n]) for k in range(len(words) - n + 1)}
+
+
+@pytest.mark.parametrize("most", [1 << 21, 0])
+def test_coverage_equals_plain_counting(spark, monkeypatch, most):
+    """Without numbers, names and units, a window is five words; broadcast or not."""
+    monkeypatch.setattr("tessel.llm.decontaminate.BROADCAST_WINDOWS", most)
+    asked = [prose(k, 30).lower().replace(".", "") for k in range(12)]
+    texts = []
+    for k in range(60):  # items cut short by up to half, some with a word changed
+        words = asked[k % 12].split()[k % 16:]
+        words[len(words) // 2] = "changed" if k % 3 else words[len(words) // 2]
+        texts.append(f"{prose(100 + k, 40).lower()} {' '.join(words)} {prose(200 + k, 20).lower()}".replace(".", ""))
+    want = {(k, i): len(plain_windows(t) & plain_windows(a)) / len(plain_windows(a)) for k, t in enumerate(texts) for i, a in enumerate(asked)}
+    docs = documents(spark, texts)
+    found = find_leaks(docs, items(spark, *asked)).join(docs.selectExpr("xxhash64(text) h1", "doc_id"), "h1").collect()
+    assert {(r.doc_id, r.item): round(r.coverage, 6) for r in found} == {k: round(c, 6) for k, c in want.items() if c >= 0.8}
+
+
 def test_odd_rows_and_items(spark):
     docs = odd_documents(spark)
     odd = items(spark, None, "", "one two", prose(2, 60), prose(2, 60))
