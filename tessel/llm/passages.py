@@ -11,8 +11,11 @@ can be removed.
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import chain, groupby
+from math import ceil
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -57,9 +60,14 @@ def _rolling(pick: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def shingles(text: str | None) -> np.ndarray:
-    """Hashes of the text's word shingles, A-Z in lower case."""
-    words = (text or "").encode().lower().split()
+def split_words(text: str | None) -> tuple[list[bytes], np.ndarray]:
+    """The words of a text, A-Z in lower case, and how many each line has."""
+    by_line = [line.split() for line in (text or "").encode().lower().split(b"\n")]
+    return list(chain.from_iterable(by_line)), np.fromiter(map(len, by_line), np.int64, len(by_line))
+
+
+def shingles(words: list[bytes]) -> np.ndarray:
+    """Hashes of the word shingles."""
     if len(words) < SHINGLE:
         return np.empty(0, np.uint64)
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
@@ -82,9 +90,9 @@ def cuts(values: np.ndarray) -> np.ndarray:
     return at if at[0] == 0 else np.concatenate([[0], at])
 
 
-def lines(text: str | None) -> tuple[np.ndarray, np.ndarray]:
-    """First shingle and number of shingles of each line that is long enough."""
-    words = np.array([len(line.split()) for line in (text or "").encode().split(b"\n")])
+def lines(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First shingle and number of shingles of each line that is long enough,
+    from the number of words in each."""
     size = words - SHINGLE + 1
     long = size >= SHORTEST_LINE
     return (np.cumsum(words) - words)[long], size[long]
@@ -92,29 +100,34 @@ def lines(text: str | None) -> tuple[np.ndarray, np.ndarray]:
 
 def _paragraphs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A row for each band of each paragraph and line."""
+    number = np.arange(BANDS + LINE_BANDS, dtype=np.uint64)[:, None]
+    salt = number * _MIX[2]
     for batch in batches:
-        out: list[list[np.ndarray]] = [[] for _ in range(5)]
+        found: dict[slice, list[tuple]] = {slice(BANDS): [], slice(BANDS, None): []}  # paragraphs and lines
         for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-            values = shingles(text.as_py())
+            words, in_line = split_words(text.as_py())
+            values = shingles(words)
             start = cuts(values)
             if not len(start):
                 continue
             pieces = start, np.diff(np.append(start, len(values)))
             values = np.append(values, np.uint64(0))  # the last end needs a place
             sums = _mixed(values, 0)
-            for (at, size), bands in ((pieces, range(BANDS)), (lines(text.as_py()), range(BANDS, BANDS + LINE_BANDS))):
-                if not len(at):
-                    continue
-                edges = np.column_stack([at, at + size]).ravel()
-                same = np.add.reduceat(sums, edges)[::2]
-                for band in bands:
-                    salt = np.uint64(band * int(_MIX[2]) % 2**64)
-                    key = np.minimum.reduceat(_mixed(values + salt, 1), edges)[::2] + np.uint64(band)
-                    for o, x in zip(out, (key.view(np.int64), same.view(np.int64), np.full(len(key), doc), at, size)):
-                        o.append(x)
-        if out[0]:
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(o), t) for o, t in zip(out, (
-                pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int32()))], ["band", "same", "doc", "at", "size"])
+            for (bands, rows), (at, size) in zip(found.items(), (pieces, lines(in_line))):
+                if len(at):
+                    edges = np.empty(2 * len(at), np.int64)
+                    edges[::2], edges[1::2] = at, at + size
+                    least = np.minimum.reduceat(_mixed(values + salt[bands], 1), edges, axis=1)[:, ::2]
+                    rows.append((least + number[bands], np.add.reduceat(sums, edges)[::2], doc, at, size))
+        for rows in found.values():
+            if rows:
+                keys, same, docs, at, size = zip(*rows)
+                band = np.concatenate(keys, axis=1)
+                each = (np.concatenate(same).view(np.int64), np.repeat(docs, [len(x) for x in at]),
+                        np.concatenate(at), np.concatenate(size))
+                yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(
+                    (band.ravel().view(np.int64), *(np.tile(x, len(band)) for x in each)),
+                    (pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int32()))], ["band", "same", "doc", "at", "size"])
 
 
 def _sharing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -135,30 +148,70 @@ def _sharing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield held
 
 
+def similar(a: frozenset[int], b: frozenset[int]) -> bool:
+    """Whether two sets of shingles have a Jaccard similarity of SIMILARITY or more."""
+    small, large = sorted((len(a), len(b)))
+    if small < SIMILARITY * large:  # too unlike in length
+        return False
+    both = len(a & b)
+    return both >= SIMILARITY * (small + large - both)
+
+
+def connect(cell: list[tuple[int, frozenset[int]]]) -> list[tuple[int, int]]:
+    """Links that connect the similar ones of a cell's paragraphs, each given by
+    its content hash and shingles.
+
+    Two similar sets differ in few shingles. So with the shingles in one order,
+    rare ones first, they share one among the first ``n - ceil(SIMILARITY * n) +
+    1`` of each. Only paragraphs that do are compared, and of those none that
+    are connected already.
+    """
+    held = Counter(chain.from_iterable(values for _, values in cell))
+    group = list(range(len(cell)))
+    holders: dict[int, dict[int, list[int]]] = defaultdict(dict)  # by shingle and group
+    links = []
+
+    def root(k: int) -> int:
+        while group[k] != k:
+            group[k] = k = group[group[k]]
+        return k
+
+    for k, (same, values) in enumerate(cell):
+        first = len(values) - ceil(SIMILARITY * len(values) - 1e-9) + 1
+        order = sorted(values, key=lambda v: (held[v], v))[:first]
+        tried: set[int] = set()
+        for v in order:
+            for of, members in holders[v].items():
+                for other in members:
+                    if root(of) == root(k):
+                        break
+                    if other not in tried:
+                        tried.add(other)
+                        if similar(values, cell[other][1]):
+                            links.append((same, cell[other][0]))
+                            group[root(k)] = root(of)
+        for v in order:
+            holders[v].setdefault(root(k), []).append(k)
+    return links
+
+
 def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Links that connect the similar paragraphs of each cell, from rows sorted
-    by cell. Paragraphs that are connected already are not compared again."""
+    by cell."""
     rows = ((c, s, v) for b in batches for c, s, v in zip(*(b.column(k).to_pylist() for k in range(3))))
-    for _, cell in groupby(rows, key=lambda r: r[0]):
-        clusters: list[list[tuple[int, frozenset[int]]]] = []
-        links = []
-        for _, same, values in cell:
-            mine = frozenset(values)
-            near = []
-            for cluster in clusters:
-                for other, theirs in cluster:
-                    small, large = sorted((len(mine), len(theirs)))
-                    if small < SIMILARITY * large:  # too unlike in length
-                        continue
-                    both = len(mine & theirs)
-                    if both >= SIMILARITY * (small + large - both):
-                        near.append(cluster)
-                        links.append((same, other))
-                        break
-            clusters = [c for c in clusters if not any(c is n for n in near)]
-            clusters.append([p for n in near for p in n] + [(same, mine)])
-        if links:
-            yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*links)], ["a", "b"])
+    made: list[tuple[int, int]] = []
+    for _, cell in groupby(rows, key=itemgetter(0)):
+        paragraphs = [(same, frozenset(values)) for _, same, values in cell]
+        if len(paragraphs) == 2:  # most cells
+            (a, mine), (b, theirs) = paragraphs
+            made += [(a, b)] if similar(mine, theirs) else []
+        else:
+            made += connect(paragraphs)
+        if len(made) > 10_000:
+            yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*made)], ["a", "b"])
+            made = []
+    if made:
+        yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*made)], ["a", "b"])
 
 
 def _contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -166,7 +219,7 @@ def _contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         same, out = [], []
         for text, wanted in zip(batch.column(0), batch.column(1).to_pylist()):
-            values = shingles(text.as_py()).view(np.int64)
+            values = shingles(split_words(text.as_py())[0]).view(np.int64)
             for w in wanted:
                 same.append(w["same"])
                 out.append(values[w["at"]:w["at"] + w["size"]])

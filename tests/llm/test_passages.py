@@ -1,19 +1,47 @@
-"""Repeated passages against comparing all windows of 51 words."""
+"""Repeated passages: planted ones are found, and compared as all pairs would be."""
+
+import random
 
 import numpy as np
 
-from tessel.llm.passages import REACH, cuts, find_repeats, shingles
+from tessel.llm.passages import REACH, connect, cuts, find_repeats, shingles, similar, split_words
 from tests.llm.samples import documents, odd_documents, prose
 
 
 def test_cuts_leave_no_long_gap_and_follow_the_words():
     text = prose(8, 3000)
-    at = cuts(shingles(text))
+    at = cuts(shingles(split_words(text)[0]))
     assert np.diff(at).max() <= REACH
-    later = cuts(shingles(prose(9, 100) + " " + text)) - 100
+    later = cuts(shingles(split_words(prose(9, 100) + " " + text)[0])) - 100
     assert set(at[at > REACH]) <= set(later)
 
 
+def test_links_connect_the_same_paragraphs_as_all_pairs():
+    rng = random.Random(4)
+    for size in (3, 40, 150):
+        bases = [rng.sample(range(400), rng.randint(5, 40)) for _ in range(size // 8 + 1)]
+        cell = []
+        for k in range(size):  # edited copies of a few sets, in chains too
+            values = set(rng.choice(bases if rng.random() < 0.5 or not cell else [list(c[1]) for c in cell]))
+            for _ in range(rng.randrange(4)):
+                values.discard(rng.choice(sorted(values)))
+                values.add(rng.randrange(400))
+            cell.append((k, frozenset(values)))
+
+        def groups(links):
+            of = {k: {k} for k in range(size)}
+            for a, b in links:
+                both = of[a] | of[b]
+                for k in both:
+                    of[k] = both
+            return of
+
+        every = [(a, b) for a, x in cell for b, y in cell if a < b and similar(x, y)]
+        links = connect(cell)
+        assert groups(links) == groups(every) and len(links) < size
+        assert {tuple(sorted(x)) for x in links} <= set(every)
+
+
 def test_every_passage_of_51_words_is_found(spark):
     passages = [" ".join(prose(500 + k, 80).split()[:51]) for k in range(20)]
     texts = [prose(k, 150) for k in range(30)]
