@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessel.llm.common import column, stored
+from tessel.session import scratch_path
 from tessel.sources.tables import load_table
 
 #: Bits for each key of a level, and bits set by a key.
@@ -78,20 +79,28 @@ def is_listed(key: Column, levels: list[Level]) -> Column:
     return answer
 
 
+def _slices(df: DataFrame, key: str, n: int) -> list[DataFrame]:
+    """``df`` in ``n`` parts by a hash of ``key``; it is read once and written in
+    a folder for each part."""
+    path = scratch_path(df.sparkSession, "slices")
+    part = F.pmod(F.xxhash64(F.coalesce(column(key), F.lit(""))), F.lit(n)).alias("part")
+    packed = df.select(F.struct(*[column(c) for c in df.columns]).alias("row"), part)
+    packed.hint("rebalance", "part").write.partitionBy("part").parquet(path)
+    back = df.sparkSession.read.schema(packed.schema).parquet(path)
+    return [back.where(F.col("part") == k).select("row.*") for k in range(n)]
+
+
 def mark_listed(rows: DataFrame, key: str, keys: DataFrame, name: str, cascade_keys: int = CASCADE_KEYS) -> DataFrame:
     """``rows`` with column ``name``: whether ``key`` is listed in ``keys``.
 
     ``keys`` must hold every key of ``rows``. A long list is cut by hash into
-    cascades of bounded size, each applied to the rows with its hashes. Null
-    keys are not listed.
+    cascades of bounded size, and the rows with it, so that each row meets one
+    cascade only. Null keys are not listed.
     """
-    parts = keys.where("listed").count() // cascade_keys + 1
-    pieces = []
-    for k in range(parts):
-        mine = (lambda c: F.pmod(F.xxhash64(F.coalesce(c, F.lit(""))), F.lit(parts)) == k) if parts > 1 else (lambda c: F.lit(True))
-        levels = build_cascade(keys.where(mine(F.col("key"))))
-        pieces.append(rows.where(mine(column(key))).withColumn(name, F.coalesce(is_listed(column(key), levels), F.lit(False))))
-    return reduce(DataFrame.unionByName, pieces)
+    n = keys.where("listed").count() // cascade_keys + 1
+    parts = zip(_slices(rows, key, n), _slices(keys, "key", n)) if n > 1 else [(rows, keys)]
+    return reduce(DataFrame.unionByName, [
+        mine.withColumn(name, F.coalesce(is_listed(column(key), build_cascade(theirs)), F.lit(False))) for mine, theirs in parts])
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -115,7 +124,9 @@ def filter_urls(pages: DataFrame, url: str = "url", rules=RULES) -> DataFrame:
     """``row`` (the input row), ``host``, ``path``, ``rule`` and ``verdict``.
 
     Where no rule fits, pages of a host are blocked if a rule blocks another
-    page of that host in the corpus.
+    page of that host in the corpus. A null URL, like one without ``://``, has an
+    empty host and path; repeated rows are judged alike and all stay; an empty
+    table gives no rows.
     """
     host, path = host_and_path(column(url))
     split = pages.select(F.struct(*[column(c) for c in pages.columns]).alias("row"), host.alias("host"), path.alias("path"))

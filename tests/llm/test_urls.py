@@ -37,3 +37,11 @@ def test_all_or_no_keys_listed(spark):
     for listed in ("true", "false"):
         keys = spark.range(50).selectExpr("string(id) as key", f"{listed} as listed")
         assert mark_listed(keys.select("key"), "key", keys, "x").where(f"x != {listed}").count() == 0
+
+
+def test_a_long_list_takes_one_pass_over_the_rows(spark, scratch):
+    keys = spark.range(3000).selectExpr("concat('host', id) as key", "id % 3 = 0 as listed")
+    keys.selectExpr("key", "key as row", "1 as part", "2 as `a.b`").write.parquet(f"{scratch}/rows")
+    marked = mark_listed(spark.read.parquet(f"{scratch}/rows"), "key", keys, "listed", cascade_keys=200)
+    assert marked.columns == ["key", "row", "part", "a.b", "listed"] and marked.where("listed").count() == 1000
+    assert not [f for f in marked.inputFiles() if f"{scratch}/rows" in f]  # only the written slices
