@@ -122,16 +122,21 @@ def format_conversations(turns: DataFrame, tokenizer_file: str, budget: int = BU
 
     Turns stand in the order of ``turn``, then role and text; null roles and
     texts are empty; rows without a conversation are left out. A conversation
-    is read as a stream, so its length takes time but no memory.
+    is read as a stream, so its length takes time but no memory. Tokens are
+    counted before its turns come together in one task.
     """
     with open(tokenizer_file, encoding="utf-8") as f:
         spec = f.read()
 
+    @F.pandas_udf("long")
+    def tokens(roles: pd.Series, texts: pd.Series) -> pd.Series:
+        encode = encoder(spec).encode
+        return pd.Series([len(encode(text)) // 4 + len(encode(role)) // 4 + 8 for role, text in zip(roles, texts)], dtype="int64")
+
     def apply(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode, made, size = encoder(spec).encode, [], 0
+        made, size = [], 0
         for conv, rows in _conversations(_rows(frames)):
-            counted = ((role, text, len(encode(text)) // 4 + len(encode(role)) // 4 + 8) for role, text in rows)
-            for k, (part, repeated) in enumerate(windows(counted, budget, history)):
+            for k, (part, repeated) in enumerate(windows(rows, budget, history)):
                 text, loss = format_window(part, repeated)
                 made.append((conv, k, text, repeated, loss))
                 size += len(text)
@@ -142,8 +147,9 @@ def format_conversations(turns: DataFrame, tokenizer_file: str, budget: int = BU
 
     text = lambda name: F.coalesce(column(name).cast("string"), F.lit("")).alias(name)
     return (turns.where("conv_id is not null").select(F.col("conv_id").cast("long"), "turn", text("role"), text("text"))
+            .withColumn("tokens", tokens("role", "text"))
             .repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "text")
-            .select("conv_id", "role", "text").mapInPandas(apply, WINDOW))
+            .select("conv_id", "role", "text", "tokens").mapInPandas(apply, WINDOW))
 
 
 def read_conversations(formatted: DataFrame) -> DataFrame:
