@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessel.operators import balance, cohesion, strong
+from tessel.operators import balance, cohesion, reach, strong
 from tessel.operators import graph as G
 from tessel.session import scratch_path
 from tessel.sources.sinks import PARTITION_STYLES, partition_size_lines, write_lines
@@ -154,6 +154,12 @@ def core_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cohesion.core_numbers(_adj(spark, tables_dir))
 
 
+def hop_distances(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of vertices within each number of hops, to see how many rounds a
+    search needs."""
+    return reach.hop_distances(_adj(spark, tables_dir))
+
+
 def partition_edge_cut(spark: SparkSession, tables_dir: str, rounds: int = 8) -> DataFrame:
     """Distinct edges within and between partitions."""
     adj = _adj(spark, tables_dir)

@@ -1,4 +1,4 @@
-"""Components, parts, triangles and cores against plain searches."""
+"""Components, parts, triangles, cores and distances against plain searches."""
 
 import random
 from collections import Counter
@@ -7,6 +7,7 @@ import pytest
 
 from tessel.operators.balance import balanced_partition
 from tessel.operators.cohesion import core_numbers, triangle_counts
+from tessel.operators.reach import hop_distances
 from tessel.operators.strong import strongly_connected_components
 
 SCHEMA = "vertex_id bigint, line_no bigint, neighbors array<bigint>"
@@ -104,3 +105,16 @@ def test_parts_are_even_settled_and_cut_few_edges(graph):
         pull[w][part[v]] += 1
     restless = [v for v in out if any(pull[v][p] > pull[v][part[v]] for p in range(10) if sizes[p] < limit)]
     assert len(restless) <= total / 100
+
+
+def test_hop_distances_are_within_five_percent(graph):
+    adj, out = graph
+    ahead, exact = {v: {v} for v in out}, []
+    while out and (not exact or sum(map(len, ahead.values())) > exact[-1]):
+        exact.append(sum(map(len, ahead.values())))
+        ahead = {v: ahead[v].union(*(ahead[w] for w in out[v])) for v in out}
+    got = hop_distances(adj).orderBy("h").collect()
+    assert [r.h for r in got] == list(range(len(got))) and len(got) <= len(exact)
+    assert all(abs(r.pairs - exact[r.h]) <= 0.05 * exact[r.h] for r in got)
+    assert not out or exact[got[-1].h] >= 0.99 * exact[-1]
+    assert [r.pairs for r in got] == sorted(r.pairs for r in got)
