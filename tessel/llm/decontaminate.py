@@ -40,8 +40,8 @@ def _words(text: Column) -> Column:
 
 
 def template_words(text: Column) -> Column:
-    """An array of (``t``, ``v``): each word's template form, and for a number,
-    name or unit the hash of the value that stood there (else null).
+    """An array of (``t``, ``v``): the hash of each word's template form, and for a
+    number, name or unit the hash of the value that stood there (else null).
 
     Words are runs of letters and digits in lower case; a name is a
     capitalised word that follows another word or a comma; a number may hold
@@ -54,7 +54,7 @@ def template_words(text: Column) -> Column:
                 .when((w >= "0") & (w < ":"), F.lit(_NUMBER))
                 .when(w.isin(UNITS), F.lit(_UNIT)))
         return bind(kind, lambda k: F.struct(
-            F.coalesce(k, w).alias("t"), F.when(k.isNotNull(), F.xxhash64(w)).alias("v")))
+            F.xxhash64(F.coalesce(k, w)).alias("t"), F.when(k.isNotNull(), F.xxhash64(w)).alias("v")))
 
     return F.transform(_words(text), form)
 
@@ -63,9 +63,8 @@ def template_windows(text: Column) -> Column:
     """An array of (``at``, ``h``, ``v``): start, hash and slot values (null for
     other words) of every window of WINDOW template words."""
     def windows(w: Column) -> Column:
-        return bind(F.transform(w, lambda x: x["t"]), lambda f: bind(F.transform(w, lambda x: x["v"]), lambda v: F.transform(
-            _starts(w, WINDOW), lambda x, i: F.struct(
-                i.alias("at"), F.xxhash64(F.slice(f, i + 1, WINDOW)).alias("h"), F.slice(v, i + 1, WINDOW).alias("v")))))
+        return F.transform(_starts(w, WINDOW), lambda x, i: bind(F.slice(w, i + 1, WINDOW), lambda s: F.struct(
+            i.alias("at"), F.xxhash64(s["t"]).alias("h"), s["v"].alias("v"))))
 
     return bind(template_words(text), windows)
 
