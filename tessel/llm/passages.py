@@ -40,6 +40,8 @@ SHORTEST_LINE = 9
 BANDS = 2
 #: The same for lines, which have no second chance: 0.9997 of pairs share one.
 LINE_BANDS = 5
+#: The lowest bits of a band's hash hold its number.
+BAND_BITS = 7
 #: Words that must repeat in a row to count as a passage.
 PASSAGE_WORDS = 19
 
@@ -118,7 +120,7 @@ def _paragraphs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     edges = np.empty(2 * len(at), np.int64)
                     edges[::2], edges[1::2] = at, at + size
                     least = np.minimum.reduceat(_mixed(values + salt[bands], 1), edges, axis=1)[:, ::2]
-                    rows.append((least + number[bands], np.add.reduceat(sums, edges)[::2], doc, at, size))
+                    rows.append((least & ~np.uint64(BAND_BITS) | number[bands], np.add.reduceat(sums, edges)[::2], doc, at, size))
         for rows in found.values():
             if rows:
                 keys, same, docs, at, size = zip(*rows)
@@ -131,21 +133,35 @@ def _paragraphs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _sharing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of rows sorted by band, those that share theirs with another row."""
-    held, equal_before = None, False
-    for batch in batches:
-        table = pa.Table.from_batches([batch] if held is None else [held, batch]).combine_chunks()
-        band = table["band"].to_numpy()
-        if len(band) < 2:
-            held = table.to_batches()[0] if len(band) else held
-            continue
-        equal = band[1:] == band[:-1]
-        before = np.concatenate([[equal_before], equal])
-        keep = before | np.concatenate([equal, [False]])
-        yield from table.slice(0, len(band) - 1).filter(pa.array(keep[:-1])).to_batches()
-        held, equal_before = table.slice(len(band) - 1).combine_chunks().to_batches()[0], bool(before[-1])
-    if equal_before:
-        yield held
+    """What rows sorted by band, then content, share.
+
+    Of a band with several contents, the first row of each has ``kind`` set.
+    Equal contents meet in every band, so they are given for the first band alone.
+    """
+    held = single = None  # the last row, and the first of a band with one content so far
+    opens, new = True, True  # whether the held row is the first of its band, and of its content
+    for batch in chain(batches, [None]):
+        rows = [t for t in (held, batch and pa.Table.from_batches([batch])) if t is not None]
+        if not rows:
+            return
+        table = pa.concat_tables(rows).combine_chunks()
+        band, same = table["band"].to_numpy(), table["same"].to_numpy()
+        in_band = band[1:] == band[:-1]
+        equal = in_band & (same[1:] == same[:-1])
+        first, fresh = np.append(opens, ~in_band), np.append(new, ~equal)
+        done = len(band) - (batch is not None)  # the last row waits for its successor
+        copied = ~fresh | np.append(equal, False)
+        at = np.flatnonzero(fresh[:done])
+        kind = fresh & ~first
+        if len(at):
+            if single is not None and kind[at[0]]:
+                yield from single.append_column("kind", pa.array([True])).to_batches()
+            single = table.slice(at[-1], 1) if first[at[-1]] else None
+            kind[at[:-1]] |= kind[at[1:]] & first[at[:-1]]
+        keep = kind | (copied & np.isin(band & BAND_BITS, (0, BANDS)))
+        yield from (table.append_column("kind", pa.array(kind)).slice(0, done).filter(pa.array(keep[:done]))
+                    .combine_chunks().to_batches())
+        held, opens, new = table.slice(len(band) - 1), bool(first[-1]), bool(fresh[-1])
 
 
 def similar(a: frozenset[int], b: frozenset[int]) -> bool:
@@ -238,10 +254,10 @@ def find_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", passa
     """
     texts = docs.select(column(key).cast("long").alias("doc"), column(text).alias("text")).where("doc is not null")
     shared = stored(texts.mapInArrow(_paragraphs, "band long, same long, doc long, at int, size int")
-                    .repartition("band").sortWithinPartitions("band").mapInArrow(
-                        _sharing, "band long, same long, doc long, at int, size int"), "paragraphs")
+                    .repartition("band").sortWithinPartitions("band", "same", "doc", "at").mapInArrow(
+                        _sharing, "band long, same long, doc long, at int, size int, kind boolean"), "paragraphs")
     # One occurrence stands for all equal paragraphs of a band.
-    kinds = shared.groupBy("band", "same").agg(F.min(F.struct("doc", "at", "size")).alias("first"))
+    kinds = shared.where("kind").select("band", "same", F.struct("doc", "at", "size").alias("first"))
     met = stored(into_cells(kinds.withColumnRenamed("band", "key"), "same", cell_rows), "cells")
     wanted = (met.select("same", "first.*").distinct().groupBy("doc")
               .agg(F.collect_list(F.struct("same", "at", "size")).alias("wanted")))

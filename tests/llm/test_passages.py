@@ -1,10 +1,12 @@
 """Repeated passages: planted ones are found, and compared as all pairs would be."""
 
 import random
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 
-from tessel.llm.passages import REACH, connect, cuts, find_repeats, shingles, similar, split_words
+from tessel.llm.passages import BANDS, REACH, _sharing, connect, cuts, find_repeats, shingles, similar, split_words
 from tests.llm.samples import documents, odd_documents, prose
 
 
@@ -42,6 +44,22 @@ def test_links_connect_the_same_paragraphs_as_all_pairs():
         assert {tuple(sorted(x)) for x in links} <= set(every)
 
 
+def test_rows_that_share_a_band_are_kept_once():
+    rng = random.Random(3)
+    rows = sorted((8 * rng.randrange(12) + b, rng.randrange(3), doc, 0, 9) for doc in range(40) for b in (0, 1, BANDS))
+    names = ["band", "same", "doc", "at", "size"]
+    table = pa.table(dict(zip(names, zip(*rows))))
+    contents = {r[0]: {s for b, s, *_ in rows if b == r[0]} for r in rows}
+    copies = Counter(r[:2] for r in rows)
+    kinds = {min(r for r in rows if r[:2] == k) for k in copies if len(contents[k[0]]) > 1}
+    repeated = {r for r in rows if copies[r[:2]] > 1 and r[0] % 8 in (0, BANDS)}
+    for size in (1, 2, 7, len(rows)):
+        found = [tuple(r.values()) for b in _sharing(iter(table.to_batches(max_chunksize=size))) for r in b.to_pylist()]
+        assert sorted(r[:5] for r in found if r[5]) == sorted(kinds)
+        assert {r[:5] for r in found} == kinds | repeated
+    assert not list(_sharing(iter([])))
+
+
 def test_every_passage_of_51_words_is_found(spark):
     passages = [" ".join(prose(500 + k, 80).split()[:51]) for k in range(20)]
     texts = [prose(k, 150) for k in range(30)]
