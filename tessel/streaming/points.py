@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
 from tessel.functions.nearest import Centroids, NearestSpec, nearest_columns
@@ -28,12 +28,21 @@ from tessel.sources.snapshots import RoundStore
 from tessel.sources.text import number_lines, parse_points, with_file_position
 
 _AVAILABLE_NOW = {"availableNow": True}
+#: Input of a micro-batch. Each has a fixed cost, so small files share one.
+BATCH_BYTES = 1 << 29
 
 
-def point_stream(spark: SparkSession, source: str, max_files: int = 1) -> DataFrame:
+def _reader(spark: SparkSession, max_files: int | None) -> DataStreamReader:
+    """A file stream with ``max_files`` a micro-batch, or as many as BATCH_BYTES hold."""
+    if max_files is None:
+        return spark.readStream.option("maxBytesPerTrigger", BATCH_BYTES)
+    return spark.readStream.option("maxFilesPerTrigger", max_files)
+
+
+def point_stream(spark: SparkSession, source: str, max_files: int | None = None) -> DataFrame:
     """Points (schema of the existing files) read as a file stream."""
     schema = spark.read.parquet(source).schema
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).parquet(source)
+    return _reader(spark, max_files).schema(schema).parquet(source)
 
 
 def _start(writer, trigger, wait: bool) -> StreamingQuery:
@@ -60,7 +69,7 @@ def _bad_reason(x: str = "x", y: str = "y"):
 
 
 def ingest_points(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
-                  max_files: int = 1, trigger=None, wait: bool = True
+                  max_files: int | None = 1, trigger=None, wait: bool = True
                   ) -> tuple[StreamingQuery, StreamingQuery]:
     """Quarantine bad rows (with a reason) and keep each point_id's first
     good arrival (earliest loaded_at; ties: lowest x, then y).
@@ -122,7 +131,7 @@ _BAD_LINE_SCHEMA = StructType([StructField("file_name", StringType()), StructFie
 
 
 def ingest_point_files(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
-                       max_files: int = 1, trigger=None, wait: bool = True) -> StreamingQuery:
+                       max_files: int | None = None, trigger=None, wait: bool = True) -> StreamingQuery:
     """Parse ``x,y`` text files as they arrive; append valid points and
     quarantine invalid lines, each with file name and line number.
 
@@ -130,7 +139,7 @@ def ingest_point_files(spark: SparkSession, source: str, out_dir: str, checkpoin
     as for a static read.
     """
     stream = with_file_position(
-        spark.readStream.option("lineSep", "\n").option("maxFilesPerTrigger", max_files).text(source))
+        _reader(spark, max_files).option("lineSep", "\n").text(source))
     valid = _store(spark, out_dir, "points")
     bad = _store(spark, out_dir, "quarantine")
 
@@ -162,7 +171,7 @@ def quarantined_lines(spark: SparkSession, out_dir: str) -> DataFrame:
 # ----------------------------------------------------------------- labelling
 
 def assign_points(spark: SparkSession, source: str, c: Centroids, out_dir: str, checkpoint: str,
-                  max_files: int = 1, trigger=None, wait: bool = True) -> StreamingQuery:
+                  max_files: int | None = None, trigger=None, wait: bool = True) -> StreamingQuery:
     """Append ``point_id, batch_id, loaded_at, pos`` for every arriving good
     point row through the exactly-once Parquet sink."""
     stream = finite_points(point_stream(spark, source, max_files))
@@ -178,7 +187,7 @@ _SUMS_SCHEMA = StructType([StructField("pos", IntegerType()), StructField("sum_x
 
 
 def running_cluster_sums(spark: SparkSession, source: str, c: Centroids, out_dir: str,
-                         checkpoint: str, max_files: int = 1, trigger=None,
+                         checkpoint: str, max_files: int | None = 1, trigger=None,
                          wait: bool = True) -> StreamingQuery:
     """Keep per-cluster ``sum_x, sum_y, n`` current as points arrive.
 
@@ -213,7 +222,7 @@ def current_cluster_sums(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def hourly_counts(spark: SparkSession, source: str, c: Centroids, out_dir: str, checkpoint: str,
-                  lateness_seconds: int = 3600, max_files: int = 1, trigger=None,
+                  lateness_seconds: int = 3600, max_files: int | None = 1, trigger=None,
                   wait: bool = True) -> StreamingQuery:
     """Points per UTC hour of observation and nearest centroid, split into
     on-time and late rows (loaded at or after the window end plus

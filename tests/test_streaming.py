@@ -8,6 +8,7 @@ import numpy as np
 
 from tessel.functions.nearest import Centroids
 from tessel.operators import clustering as K
+from tessel.sources.snapshots import RoundStore
 from tessel.streaming import points as S
 
 SCHEMA = "point_id bigint, batch_id bigint, x double, y double, observed_at timestamp, loaded_at timestamp"
@@ -107,3 +108,16 @@ def test_point_file_stream(spark, tmp_path):
                    ("b.csv", 2, 9.0, 10.0)]
     bad = sorted((os.path.basename(r.file_name), r.line_no) for r in S.quarantined_lines(spark, out).collect())
     assert bad == [("a.csv", 3), ("a.csv", 4), ("b.csv", 1)]
+
+
+def test_small_files_share_a_micro_batch(spark, tmp_path):
+    src, text = str(tmp_path / "in"), tmp_path / "files"
+    text.mkdir()
+    for k in range(3):
+        write_arrival(spark, src, f"p{k}", made_up_points(k, 20))
+        (text / f"{k}.csv").write_text("1,2\n")
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    S.ingest_point_files(spark, str(text), out + "/d", ck + "/d")
+    for store in ("d/points",):
+        assert list(RoundStore(spark, f"{out}/{store}").completed()) == [0]
+    assert S.ingested_point_lines(spark, out + "/d").count() == 3
