@@ -16,6 +16,9 @@ run continuously.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
@@ -31,6 +34,11 @@ _AVAILABLE_NOW = {"availableNow": True}
 #: Input of a micro-batch. Each has a fixed cost, so small files share one.
 BATCH_BYTES = 1 << 29
 
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_STATE_ON_DISK = {f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+                  f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+                  f"{_STATE_STORE}.rocksdb.boundedMemoryUsage": "true"}
+
 
 def _reader(spark: SparkSession, max_files: int | None) -> DataStreamReader:
     """A file stream with ``max_files`` a micro-batch, or as many as BATCH_BYTES hold."""
@@ -39,6 +47,23 @@ def _reader(spark: SparkSession, max_files: int | None) -> DataStreamReader:
     return spark.readStream.option("maxFilesPerTrigger", max_files)
 
 
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Queries started inside keep their state in RocksDB, for states that grow
+    with the input; a session that names a state store keeps its own."""
+    before = {k: spark.conf.get(k, None) for k in _STATE_ON_DISK}
+    if before[f"{_STATE_STORE}.providerClass"] is not None:
+        yield
+        return
+    for k, v in _STATE_ON_DISK.items():
+        spark.conf.set(k, v)
+    try:
+        yield
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
 def point_stream(spark: SparkSession, source: str, max_files: int | None = None) -> DataFrame:
     """Points (schema of the existing files) read as a file stream."""
     schema = spark.read.parquet(source).schema
@@ -69,7 +94,7 @@ def _bad_reason(x: str = "x", y: str = "y"):
 
 
 def ingest_points(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
-                  max_files: int | None = 1, trigger=None, wait: bool = True
+                  max_files: int | None = None, trigger=None, wait: bool = True
                   ) -> tuple[StreamingQuery, StreamingQuery]:
     """Quarantine bad rows (with a reason) and keep each point_id's first
     good arrival (earliest loaded_at; ties: lowest x, then y).
@@ -103,7 +128,8 @@ def ingest_points(spark: SparkSession, source: str, out_dir: str, checkpoint: st
 
     w = (best.writeStream.outputMode("update").foreachBatch(each)
          .option("checkpointLocation", f"{checkpoint.rstrip('/')}/clean"))
-    return bad_rows, _start(w, trigger, wait)
+    with _state_on_disk(spark):
+        return bad_rows, _start(w, trigger, wait)
 
 
 def clean_points(spark: SparkSession, out_dir: str, schema) -> DataFrame:

@@ -117,7 +117,17 @@ def test_small_files_share_a_micro_batch(spark, tmp_path):
         write_arrival(spark, src, f"p{k}", made_up_points(k, 20))
         (text / f"{k}.csv").write_text("1,2\n")
     out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    S.ingest_points(spark, src + "/*", out + "/a", ck + "/a")
     S.ingest_point_files(spark, str(text), out + "/d", ck + "/d")
-    for store in ("d/points",):
+    for store in ("a/clean", "d/points"):
         assert list(RoundStore(spark, f"{out}/{store}").completed()) == [0]
     assert S.ingested_point_lines(spark, out + "/d").count() == 3
+
+
+def test_growing_state_is_kept_on_disk_and_the_session_left_alone(spark, tmp_path):
+    key = "spark.sql.streaming.stateStore.providerClass"
+    write_arrival(spark, str(tmp_path / "in"), "a", made_up_points(1, 20))
+    before = spark.conf.get(key)
+    _, good = S.ingest_points(spark, str(tmp_path / "in/*"), str(tmp_path / "out"), str(tmp_path / "ck"))
+    assert "rocksdbPutCount" in good.lastProgress["stateOperators"][0]["customMetrics"]
+    assert spark.conf.get(key) == before
