@@ -248,7 +248,7 @@ def current_cluster_sums(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def hourly_counts(spark: SparkSession, source: str, c: Centroids, out_dir: str, checkpoint: str,
-                  lateness_seconds: int = 3600, max_files: int | None = 1, trigger=None,
+                  lateness_seconds: int = 3600, max_files: int | None = None, trigger=None,
                   wait: bool = True) -> StreamingQuery:
     """Points per UTC hour of observation and nearest centroid, split into
     on-time and late rows (loaded at or after the window end plus
