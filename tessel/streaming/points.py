@@ -213,7 +213,7 @@ _SUMS_SCHEMA = StructType([StructField("pos", IntegerType()), StructField("sum_x
 
 
 def running_cluster_sums(spark: SparkSession, source: str, c: Centroids, out_dir: str,
-                         checkpoint: str, max_files: int | None = 1, trigger=None,
+                         checkpoint: str, max_files: int | None = None, trigger=None,
                          wait: bool = True) -> StreamingQuery:
     """Keep per-cluster ``sum_x, sum_y, n`` current as points arrive.
 

@@ -118,9 +118,10 @@ def test_small_files_share_a_micro_batch(spark, tmp_path):
         (text / f"{k}.csv").write_text("1,2\n")
     out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
     S.ingest_points(spark, src + "/*", out + "/a", ck + "/a")
+    S.running_cluster_sums(spark, src + "/*", C, out + "/b", ck + "/b")
     S.hourly_counts(spark, src + "/*", C, out + "/c", ck + "/c")
     S.ingest_point_files(spark, str(text), out + "/d", ck + "/d")
-    for store in ("a/clean", "c/changes", "d/points"):
+    for store in ("a/clean", "b/versions", "c/changes", "d/points"):
         assert list(RoundStore(spark, f"{out}/{store}").completed()) == [0]
     assert S.ingested_point_lines(spark, out + "/d").count() == 3
 
