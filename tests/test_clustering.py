@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 import tessel.functions.nearest as N
-from tessel.functions.nearest import Centroids, NearestSpec, cluster_partials, nearest_columns
+from tessel.functions.nearest import Centroids, NearestSpec, block_partials, cluster_partials, nearest_columns, point_blocks
 from tessel.operators import clustering as K
 from tessel.sources.snapshots import RoundStore
 
@@ -233,3 +233,22 @@ def test_store_refuses_other_centroids(spark, tmp_path):
     K.kmeans(df, Centroids.from_rows([(0, 0, 0)]), 2, store=store)
     with pytest.raises(ValueError, match="another run"):
         K.kmeans(df, Centroids.from_rows([(0, 1, 0)]), 2, store=store)
+
+
+def _blocks_of_two_clusters(spark):
+    rng = np.random.default_rng(5)
+    xy = np.round(np.concatenate([rng.normal(0, 3, (6000, 2)), rng.normal(20, 3, (6000, 2))]), 1)
+    points = spark.createDataFrame(xy.tolist(), "x double, y double").coalesce(1)
+    now = Centroids.from_rows([(0, 0, 0), (1, 20, 20), (2, 20, 20), (4, 9, 9)], "s")
+    before = Centroids.from_rows([(0, 1, 0), (1, 20, 19), (2, 0, 1), (4, 12, 7)], "s")
+    return points, [(now, before), (before, None)]
+
+
+def test_blocks_give_the_sums_of_their_points(spark):
+    points, lists = _blocks_of_two_clusters(spark)
+    rows = lambda found: sorted(map(tuple, found.collect()))
+    want, got = rows(cluster_partials(points, lists)), rows(block_partials(point_blocks(points), lists))
+    assert len(want) == len(got)
+    for a, b in zip(want, got):
+        assert (a[0], a[1], a[4], a[5]) == (b[0], b[1], b[4], b[5])
+        assert b[2:4] == pytest.approx(a[2:4], rel=1e-9) and b[6] == pytest.approx(a[6], rel=1e-9)
