@@ -4,6 +4,7 @@ import datetime as dt
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import tessel.functions.nearest as N
 from tessel.functions.nearest import Centroids, NearestSpec, block_partials, cluster_partials, nearest_columns, point_blocks
@@ -252,3 +253,10 @@ def test_blocks_give_the_sums_of_their_points(spark):
     for a, b in zip(want, got):
         assert (a[0], a[1], a[4], a[5]) == (b[0], b[1], b[4], b[5])
         assert b[2:4] == pytest.approx(a[2:4], rel=1e-9) and b[6] == pytest.approx(a[6], rel=1e-9)
+
+
+def test_blocks_near_one_centroid_are_added_without_their_points(spark):
+    points, _ = _blocks_of_two_clusters(spark)
+    far_apart = Centroids.from_rows([(0, -500, -500), (1, 10, 10)], "s")
+    emptied = point_blocks(points).withColumn("xs", F.lit(b"")).withColumn("ys", F.lit(b""))
+    assert [(r["pos"], r["n"]) for r in block_partials(emptied, [(far_apart, None)]).collect()] == [(1, 12000)]
