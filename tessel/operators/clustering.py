@@ -24,6 +24,8 @@ from tessel.functions.nearest import (
 from tessel.functions.parse import is_finite
 
 
+#: Points in one task while starting centres are sought; each takes about 160 bytes there.
+_SEARCH_POINTS = 1 << 20
 _DAY_STATE = "day int, pos int, cx double, cy double, n bigint, total bigint, sum_x double, sum_y double"
 
 
@@ -383,8 +385,16 @@ def initial_centres(points: DataFrame, k: int, seed: int = 7, x: str = "x", y: s
     from pyspark.ml.clustering import KMeans as MLKMeans
     from pyspark.ml.feature import VectorAssembler
 
-    vec = VectorAssembler(inputCols=[x, y], outputCol="features").transform(points.select(x, y))
-    model = MLKMeans(k=k, seed=seed, initMode="k-means||", maxIter=20).fit(vec)
+    # The search keeps whole parts in memory, so their size mustn't depend on how the points are stored.
+    dealt, n = points.select(x, y), points.count()
+    if n > _SEARCH_POINTS:
+        dealt = dealt.repartition(max(points.sparkSession.sparkContext.defaultParallelism, -(-n // _SEARCH_POINTS)))
+    dealt.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        vec = VectorAssembler(inputCols=[x, y], outputCol="features").transform(dealt)
+        model = MLKMeans(k=k, seed=seed, initMode="k-means||", maxIter=20).fit(vec)
+    finally:
+        dealt.unpersist()
     centres = sorted({(float(v[0]), float(v[1])) for v in model.clusterCenters()})
     return Centroids.from_rows([(i, a, b) for i, (a, b) in enumerate(centres)], "learned")
 

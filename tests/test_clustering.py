@@ -260,3 +260,14 @@ def test_blocks_near_one_centroid_are_added_without_their_points(spark):
     far_apart = Centroids.from_rows([(0, -500, -500), (1, 10, 10)], "s")
     emptied = point_blocks(points).withColumn("xs", F.lit(b"")).withColumn("ys", F.lit(b""))
     assert [(r["pos"], r["n"]) for r in block_partials(emptied, [(far_apart, None)]).collect()] == [(1, 12000)]
+
+
+def test_starting_centres_are_sought_in_parts_of_bounded_size(spark, monkeypatch):
+    from pyspark.ml.clustering import KMeans
+
+    parts, fit = [], KMeans.fit
+    monkeypatch.setattr(K, "_SEARCH_POINTS", 100)
+    monkeypatch.setattr(KMeans, "fit", lambda self, rows: parts.append(rows.rdd.getNumPartitions()) or fit(self, rows))
+    points = spark.range(5000).selectExpr("double(id % 71) x", "double(id % 67) y").coalesce(1)
+    assert 1 <= len(K.initial_centres(points, 5)) <= 5
+    assert parts == [50]
