@@ -276,7 +276,11 @@ def point_blocks(points: DataFrame, x: str = "x", y: str = "y") -> DataFrame:
     names = ["xs", "ys", "left", "right", "low", "high", "n", "sum_x", "sum_y", "spread"]
 
     def packed(xs, ys):
-        strip = _BLOCK_POINTS * max(1, math.isqrt(len(xs) // _BLOCK_POINTS))
+        # As many strips as make the blocks about as wide as high, whatever the shape of the whole.
+        wide, high = (np.subtract(*np.percentile(v, [90, 10])) for v in (xs, ys))
+        blocks_in_all = -(-len(xs) // _BLOCK_POINTS)
+        strips = min(blocks_in_all, max(1, round(math.sqrt(blocks_in_all * min(wide / high, blocks_in_all))))) if high > 0 else blocks_in_all
+        strip = _BLOCK_POINTS * -(-blocks_in_all // strips)
         by_x = np.argsort(xs, kind="stable")
         blocks = []
         for start in range(0, len(xs), strip):

@@ -150,8 +150,9 @@ class RoundResult:
 
 
 def _persisted(points: DataFrame, x: str, y: str) -> DataFrame:
-    # Every round scans these rows again, so they are first dealt into even parts.
-    return point_blocks(points.select(x, y).hint("rebalance"), x, y).persist(StorageLevel.MEMORY_AND_DISK)
+    # In order of x the blocks get smaller the more points there are, so most lie near one centroid
+    # alone and rounds skip their points. The row's number spreads equal points over several tasks.
+    return point_blocks(points.select(x, y).sort(x, F.monotonically_increasing_id()), x, y).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def lloyd_round(blocks: DataFrame, c: Centroids, prev: Centroids | None = None) -> RoundResult:

@@ -271,3 +271,12 @@ def test_starting_centres_are_sought_in_parts_of_bounded_size(spark, monkeypatch
     points = spark.range(5000).selectExpr("double(id % 71) x", "double(id % 67) y").coalesce(1)
     assert 1 <= len(K.initial_centres(points, 5)) <= 5
     assert parts == [50]
+
+
+def test_blocks_get_smaller_with_more_points_than_are_packed_together(spark, monkeypatch):
+    monkeypatch.setattr(N, "_SORTED_POINTS", 2048)
+    points = spark.range(0, 60000, 1, 4).select(F.rand(1).alias("x"), F.rand(2).alias("y"))
+    blocks = K._persisted(points, "x", "y")
+    n, area = blocks.agg(F.sum("n"), F.avg((F.col("right") - F.col("left")) * (F.col("high") - F.col("low")))).first()
+    blocks.unpersist()
+    assert n == 60000 and area < 0.02
